@@ -10,9 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators import activity, audit, cleaning, profile
+from paysift.operators import activity, audit, cleaning, profile, scoring
+from paysift.plans import ledger as ledger_ops
+from paysift.sources import listing
 from paysift.sources.tables import read_table
 
+# Folders described by the stored listings: raw batch text and cleaned Parquet outputs.
+RAW_FOLDER = "/data/raw/tx"
+CLEAN_FOLDER = "/data/clean/tx"
+
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payments")
@@ -222,3 +228,83 @@ def time_offset_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and peak transactions per second against the load targets."""
     return activity.transaction_rate(_cleaned(spark, data_dir))
+
+
+# --- listings and ledger ---------------------------------------------------
+
+
+def list_source_files(spark: SparkSession, data_dir: str, raw_dir: str = RAW_FOLDER) -> DataFrame:
+    """Batch inputs of the raw folder, from its stored listing."""
+    return listing.batch_inputs(read_table(spark, data_dir, "source_files"), raw_dir)
+
+
+def pending_files(spark: SparkSession, data_dir: str, raw_dir: str = RAW_FOLDER) -> DataFrame:
+    """Batch inputs without a completion record."""
+    return listing.pending_files(
+        read_table(spark, data_dir, "source_files"), read_table(spark, data_dir, "done_ledger"), raw_dir
+    )
+
+
+def output_names(
+    spark: SparkSession, data_dir: str, raw_dir: str = RAW_FOLDER, clean_dir: str = CLEAN_FOLDER
+) -> DataFrame:
+    """Output path of every raw ``.txt`` path, with collisions flagged."""
+    return listing.output_names(read_table(spark, data_dir, "source_files"), raw_dir, clean_dir)
+
+
+def storage_footprint(
+    spark: SparkSession, data_dir: str, raw_dir: str = RAW_FOLDER, clean_dir: str = CLEAN_FOLDER
+) -> DataFrame:
+    """Text bytes against Parquet bytes per batch."""
+    return listing.storage_footprint(
+        read_table(spark, data_dir, "source_files"), read_table(spark, data_dir, "output_files"), raw_dir, clean_dir
+    )
+
+
+def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One latest completion record per batch file."""
+    return ledger_ops.ledger_upsert(read_table(spark, data_dir, "done_ledger"))
+
+
+def reconcile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion records reconciled with the output folder listing."""
+    return ledger_ops.reconcile_outputs(
+        read_table(spark, data_dir, "done_ledger"), read_table(spark, data_dir, "output_files")
+    )
+
+
+# --- model scores ----------------------------------------------------------
+
+
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "scores")
+
+
+def score_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current score per transaction and model."""
+    return scoring.score_latest(_scores(spark, data_dir))
+
+
+def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts per model at threshold 0.5."""
+    return scoring.confusion_counts(_payments(spark, data_dir), _scores(spark, data_dir))
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and MCC per model at threshold 0.5."""
+    return scoring.classification_metrics(_payments(spark, data_dir), _scores(spark, data_dir))
+
+
+def acceptance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model against the acceptance limits."""
+    return scoring.acceptance_check(_payments(spark, data_dir), _scores(spark, data_dir))
+
+
+def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best admissible F1 threshold per model."""
+    return scoring.best_threshold(_payments(spark, data_dir), _scores(spark, data_dir))
+
+
+def monthly_missed_fraud_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly fraud blocked and missed-fraud loss of the first model against the cap."""
+    return scoring.monthly_missed_fraud_loss(_payments(spark, data_dir), _scores(spark, data_dir))

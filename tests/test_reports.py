@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from paysift import catalog
-from paysift.operators import activity, audit, cleaning, profile
+from paysift.operators import activity, audit, cleaning, profile, scoring
+from paysift.plans import ledger
+from paysift.sources import listing
 from tests.compare import assert_same
 
 CASES = [
@@ -47,6 +49,18 @@ CASES = [
     (catalog.late_rows, activity.LATE_ROWS_SQL),
     (catalog.time_offset_check, activity.TIME_OFFSET_MISMATCH_SQL),
     (catalog.transaction_rate, activity.TRANSACTION_RATE_SQL),
+    (catalog.list_source_files, listing.BATCH_INPUTS_SQL),
+    (catalog.pending_files, listing.PENDING_INPUTS_SQL),
+    (catalog.output_names, listing.OUTPUT_PATHS_SQL),
+    (catalog.storage_footprint, listing.STORAGE_FOOTPRINT_SQL),
+    (catalog.ledger_upsert, ledger.CURRENT_LEDGER_SQL),
+    (catalog.reconcile_outputs, ledger.OUTPUT_RECONCILIATION_SQL),
+    (catalog.score_latest, scoring.LATEST_SCORES_SQL),
+    (catalog.confusion_counts, scoring.CONFUSION_COUNTS_SQL),
+    (catalog.classification_metrics, scoring.CLASSIFICATION_METRICS_SQL),
+    (catalog.acceptance_check, scoring.ACCEPTANCE_SQL),
+    (catalog.best_threshold, scoring.BEST_THRESHOLD_SQL),
+    (catalog.monthly_missed_fraud_loss, scoring.MONTHLY_MISSED_LOSS_SQL),
 ]
 
 
