@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import activity, audit, cleaning, profile, scoring
 from paysift.plans import ledger as ledger_ops
-from paysift.sources import listing
+from paysift.sources import listing, text
+from paysift.schema import SOURCE_FILE
 from paysift.sources.tables import read_table
 
 # Folders described by the stored listings: raw batch text and cleaned Parquet outputs.
@@ -308,3 +309,26 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_missed_fraud_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly fraud blocked and missed-fraud loss of the first model against the cap."""
     return scoring.monthly_missed_fraud_loss(_payments(spark, data_dir), _scores(spark, data_dir))
+
+
+# --- raw lines -------------------------------------------------------------
+
+
+def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tx_lines")
+
+
+def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that are neither comments nor well-formed data lines, with the reason."""
+    return text.malformed_lines(_raw_lines(spark, data_dir)).select(SOURCE_FILE, "line_no", "reason", "line")
+
+
+def line_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw file, counts of lines of each kind."""
+    return text.line_quality_summary(_raw_lines(spark, data_dir))
+
+
+def concat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows and parsed raw lines appended by column name."""
+    parsed = text.parse_transaction_lines(_raw_lines(spark, data_dir))
+    return text.concat_batches(_payments(spark, data_dir), parsed)

@@ -7,7 +7,7 @@ import pytest
 from paysift import catalog
 from paysift.operators import activity, audit, cleaning, profile, scoring
 from paysift.plans import ledger
-from paysift.sources import listing
+from paysift.sources import listing, text
 from tests.compare import assert_same
 
 CASES = [
@@ -61,6 +61,9 @@ CASES = [
     (catalog.acceptance_check, scoring.ACCEPTANCE_SQL),
     (catalog.best_threshold, scoring.BEST_THRESHOLD_SQL),
     (catalog.monthly_missed_fraud_loss, scoring.MONTHLY_MISSED_LOSS_SQL),
+    (catalog.malformed_lines, text.MALFORMED_LINES_SQL),
+    (catalog.line_quality_summary, text.LINE_QUALITY_SQL),
+    (catalog.concat_batches, text.CONCATENATED_BATCHES_SQL),
 ]
 
 
