@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators import activity, audit, cleaning, profile, scoring
+from paysift.operators import activity, audit, cleaning, graph, profile, scoring, sketches
 from paysift.plans import ledger as ledger_ops
 from paysift.sources import listing, text
 from paysift.schema import SOURCE_FILE
@@ -332,3 +332,26 @@ def concat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows and parsed raw lines appended by column name."""
     parsed = text.parse_transaction_lines(_raw_lines(spark, data_dir))
     return text.concat_batches(_payments(spark, data_dir), parsed)
+
+
+# --- approximate summaries and graph ---------------------------------------
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount percentiles per cleaned batch."""
+    return sketches.approx_amount_quantiles(_cleaned(spark, data_dir))
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct ids, customers and terminals per staged batch."""
+    return sketches.approx_distinct_counts(_payments(spark, data_dir))
+
+
+def approx_top_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals carrying at least one percent of cleaned transactions."""
+    return sketches.approx_top_terminals(_cleaned(spark, data_dir))
+
+
+def customer_terminal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by shared terminals: connected components."""
+    return graph.customer_terminal_components(_cleaned(spark, data_dir))
