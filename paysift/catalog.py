@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators import activity, audit, cleaning, graph, profile, scoring, sketches
+from paysift.operators import activity, audit, cleaning, graph, profile, sampling, scoring, sketches
 from paysift.plans import ledger as ledger_ops
 from paysift.sources import listing, text
 from paysift.schema import SOURCE_FILE
@@ -355,3 +355,16 @@ def approx_top_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_terminal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped by shared terminals: connected components."""
     return graph.customer_terminal_components(_cleaned(spark, data_dir))
+
+
+# --- samples ---------------------------------------------------------------
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 15 rows of each staged batch file, in file order."""
+    return sampling.preview_rows(_payments(spark, data_dir))
+
+
+def boundary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 10,000 rows of the first and the last batch file by name."""
+    return sampling.boundary_sample(_payments(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paysift import catalog
-from paysift.operators import activity, audit, cleaning, profile, scoring
+from paysift.operators import activity, audit, cleaning, profile, sampling, scoring
 from paysift.plans import ledger
 from paysift.sources import listing, text
 from tests.compare import assert_same
@@ -64,6 +64,8 @@ CASES = [
     (catalog.malformed_lines, text.MALFORMED_LINES_SQL),
     (catalog.line_quality_summary, text.LINE_QUALITY_SQL),
     (catalog.concat_batches, text.CONCATENATED_BATCHES_SQL),
+    (catalog.preview_rows, sampling.FIRST_ROWS_PER_FILE_SQL),
+    (catalog.boundary_sample, sampling.BOUNDARY_ROWS_SQL),
 ]
 
 
