@@ -44,7 +44,7 @@ def copy_groups(df: DataFrame, columns: Sequence[str] = BATCH_COLUMNS) -> DataFr
 def _stage_totals(groups: DataFrame, by: Sequence[str]) -> DataFrame:
     ok_customer = customer_ok()
     return groups.groupBy(*by).agg(
-        F.sum(COPIES).cast("bigint").alias("_in"),
+        F.coalesce(F.sum(COPIES), F.lit(0)).cast("bigint").alias("_in"),
         F.count(F.lit(1)).cast("bigint").alias("_s1"),
         F.count_if(ok_customer).cast("bigint").alias("_s2"),
         F.count_if(ok_customer & amount_ok()).cast("bigint").alias("_s3"),
