@@ -75,6 +75,11 @@ def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.file_audit(_payments(spark, data_dir))
 
 
+def stage_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stages applied one after another, each counted and timed (the slower, opt-in audit)."""
+    return audit.timed_stage_audit(spark, _payments(spark, data_dir))
+
+
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, rows breaking each rule on its own."""
     return audit.rule_violation_counts(_payments(spark, data_dir))
