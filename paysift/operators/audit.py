@@ -41,7 +41,8 @@ def copy_groups(df: DataFrame, columns: Sequence[str] = BATCH_COLUMNS) -> DataFr
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def _stage_totals(groups: DataFrame, by: Sequence[str]) -> DataFrame:
+def stage_totals(groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows entering stage 1 and leaving stages 1-3, from copy groups, per ``by`` key."""
     ok_customer = customer_ok()
     return groups.groupBy(*by).agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("bigint").alias("_in"),
@@ -51,7 +52,8 @@ def _stage_totals(groups: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _stages_as_rows(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+def stages_as_rows(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One ``(stage_no, stage, rows_before, rows_after, rows_removed)`` row per stage and key."""
     stage_rows = F.array(
         *[
             F.struct(
@@ -72,27 +74,27 @@ def _stages_as_rows(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def stage_audit(df: DataFrame) -> DataFrame:
     """Rows before, after and removed for each of the three stages, over all files."""
-    totals = _stage_totals(copy_groups(df), [])
-    return _stages_as_rows(totals, [])
+    totals = stage_totals(copy_groups(df), [])
+    return stages_as_rows(totals, [])
 
 
 def file_audit(df: DataFrame) -> DataFrame:
     """The three stage counts for each ``source_file``; they sum to :func:`stage_audit`."""
-    totals = _stage_totals(copy_groups(df), [SOURCE_FILE])
-    return _stages_as_rows(totals, [SOURCE_FILE])
+    totals = stage_totals(copy_groups(df), [SOURCE_FILE])
+    return stages_as_rows(totals, [SOURCE_FILE])
 
 
-def file_audit_for(files: DataFrame, df: DataFrame) -> DataFrame:
-    """Like :func:`file_audit`, with zero counts for listed files that have no rows.
+def listed_file_stage_counts(files: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per-file stage rows from copy groups, with zero counts for listed files that have no rows.
 
     ``files`` holds one ``source_file`` column, for example the batch files a
     run was asked to clean; a header-only file still gets its stage records.
     """
-    totals = _stage_totals(copy_groups(df), [SOURCE_FILE])
+    totals = stage_totals(groups, [SOURCE_FILE])
     filled = files.select(SOURCE_FILE).distinct().join(totals, SOURCE_FILE, "left").select(
         SOURCE_FILE, *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ["_in", "_s1", "_s2", "_s3"]]
     )
-    return _stages_as_rows(filled, [SOURCE_FILE])
+    return stages_as_rows(filled, [SOURCE_FILE])
 
 
 def timed_stage_audit(

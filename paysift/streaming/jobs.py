@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paysift.operators.audit import _stage_totals, _stages_as_rows, copy_groups
+from paysift.operators.audit import copy_groups, listed_file_stage_counts
 from paysift.plans.jobs import cleaned_from_staged
 from paysift.schema import BATCH_COLUMNS, CLEAN_TEXT_SCHEMA, SOURCE_FILE, TX_AMOUNT, TX_DATETIME, TX_IS_FRAUD
 from paysift.sources.text import LINE, parse_transaction_lines
@@ -45,12 +45,7 @@ def _clean_micro_batch(out_dir: str, stage_counts_path: str):
         groups = copy_groups(parse_transaction_lines(batch), BATCH_COLUMNS).persist()
         try:
             _overwrite_partitions(cleaned_from_staged(groups), out_dir)
-            totals = _stage_totals(groups, [SOURCE_FILE])
-            filled = files.join(totals, SOURCE_FILE, "left").select(
-                SOURCE_FILE,
-                *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ["_in", "_s1", "_s2", "_s3"]],
-            )
-            counts = _stages_as_rows(filled, [SOURCE_FILE]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            counts = listed_file_stage_counts(files, groups).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             _overwrite_partitions(counts, stage_counts_path)
         finally:
             groups.unpersist()
