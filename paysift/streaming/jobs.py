@@ -32,7 +32,8 @@ from paysift.sources.text import LINE, parse_transaction_lines
 
 def _overwrite_partitions(df: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", SOURCE_FILE)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SOURCE_FILE)
         .parquet(path)
