@@ -1,7 +1,7 @@
 """Stage audits: how many rows each cleaning rule removed, per file and overall.
 
-The reference-style audit counts after every stage, which costs one scan and
-one deduplication per stage. Here the rows are grouped once by the full
+Counting after every stage separately costs one scan and one deduplication
+per stage. Here the rows are grouped once by the full
 deduplication key with a copy count; every stage count then follows from one
 small second aggregate:
 
