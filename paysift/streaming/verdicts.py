@@ -57,3 +57,34 @@ def read_verdicts(spark: SparkSession, sink_dir: str) -> DataFrame:
     out = spark.read.parquet(sink_dir)
     latency = (F.unix_micros("decided_at") - F.unix_micros("arrived_at")) / F.lit(1_000_000.0)
     return out.withColumn("latency_seconds", latency)
+
+
+# Load targets for online verdicts: payments per second on average and at peak.
+MEAN_LOAD_TARGET = 50
+PEAK_LOAD_TARGET = 400
+
+
+def verdict_latency_report(verdicts: DataFrame) -> DataFrame:
+    """One row on how fast verdicts were given, against the load targets.
+
+    ``throughput`` is payments decided per second from the first arrival to
+    the last decision; ``meets_mean`` and ``meets_peak`` say whether that
+    sustained rate reaches the average and peak load targets. Latencies are
+    exact percentiles over every payment.
+    """
+    arrived = F.unix_micros("arrived_at")
+    decided = F.unix_micros("decided_at")
+    summary = verdicts.agg(
+        F.count(F.lit(1)).cast("bigint").alias("payments"),
+        F.countDistinct("decided_at").cast("bigint").alias("micro_batches"),
+        ((F.max(decided) - F.min(arrived)) / F.lit(1_000_000.0)).alias("span_seconds"),
+        F.percentile("latency_seconds", 0.5).alias("latency_p50"),
+        F.percentile("latency_seconds", 0.99).alias("latency_p99"),
+        F.max("latency_seconds").alias("latency_max"),
+    )
+    throughput = F.try_divide(F.col("payments").cast("double"), F.col("span_seconds"))
+    return (
+        summary.withColumn("throughput", throughput)
+        .withColumn("meets_mean", F.col("throughput") >= MEAN_LOAD_TARGET)
+        .withColumn("meets_peak", F.col("throughput") >= PEAK_LOAD_TARGET)
+    )
