@@ -149,16 +149,15 @@ def rule_violation_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def rejected_rows(df: DataFrame) -> DataFrame:
-    """Quarantine: every row the flagship clean removes, with the rule charged.
+def rejected_from_groups(groups: DataFrame) -> DataFrame:
+    """Quarantine rows from copy groups (the nine values, ``source_file``, ``copies``).
 
     A group of m equal rows yields m-1 ``duplicate`` rows; its kept copy is
     charged to ``negative_customer`` or else ``nonpositive_amount`` when it
-    fails that rule. Rejected plus kept rows equal the input rows per file.
+    fails that rule.
     """
-    groups = copy_groups(df)
     duplicates = replicate_rows(
-        groups.where(F.col(COPIES) > 1).withColumn(COPIES, F.col(COPIES) - 1),
+        groups.where(F.col(COPIES) > 1).select(*BATCH_COLUMNS, (F.col(COPIES) - 1).alias(COPIES)),
         COPIES,
         spread_by=[SOURCE_FILE],
     ).withColumn("reason", F.lit("duplicate"))
@@ -170,6 +169,25 @@ def rejected_rows(df: DataFrame) -> DataFrame:
     return duplicates.unionByName(failed)
 
 
+def rejected_rows(df: DataFrame) -> DataFrame:
+    """Quarantine: every row the flagship clean removes, with the rule charged.
+
+    Rejected plus kept rows equal the input rows per file.
+    """
+    return rejected_from_groups(copy_groups(df))
+
+
+def write_quarantine(rejected: DataFrame, path: str) -> None:
+    """Store quarantined rows partitioned by file, replacing only the files present."""
+    (
+        rejected.hint("rebalance", SOURCE_FILE)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SOURCE_FILE)
+        .parquet(path)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Published stage records (a log table written by earlier cleaning runs)
 # ---------------------------------------------------------------------------
