@@ -81,7 +81,8 @@ def start_clean_files(
 
 def read_cleaned_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """Cleaned rows written by :func:`start_clean_files`, in the flat column order."""
-    return spark.read.parquet(out_dir).select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_TEXT_SCHEMA.fields])
+    # The schema is given so the file column is not re-typed from its partition folder names.
+    return spark.read.schema(CLEAN_TEXT_SCHEMA).parquet(out_dir).select(*CLEAN_TEXT_SCHEMA.fieldNames())
 
 
 def _canonical_amount() -> Column:
