@@ -95,6 +95,11 @@ def corpus_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.corpus_audit(read_table(spark, data_dir, "stage_log"))
 
 
+def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published stage records beside a fresh audit of the staged rows, per file and stage."""
+    return audit.audit_reconciliation(read_table(spark, data_dir, "stage_log"), _payments(spark, data_dir))
+
+
 def audit_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation of the published stage records, per run."""
     return audit.audit_chain_check(read_table(spark, data_dir, "stage_log"))

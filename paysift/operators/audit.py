@@ -220,6 +220,67 @@ def audit_chain_check(stage_log: DataFrame) -> DataFrame:
     )
 
 
+def latest_complete_runs(stage_log: DataFrame) -> DataFrame:
+    """Per file, the stage records of its latest complete run (all three stages present).
+
+    Runs are ordered by the time of their last record, then by run id.
+    """
+    records = _distinct_records(stage_log)
+    runs = records.groupBy("run_id", SOURCE_FILE).agg(
+        F.max("logged_at").alias("_last"), F.count_if(F.col("stage_no").isin(1, 2, 3)).alias("_stages")
+    )
+    chosen = (
+        runs.where(F.col("_stages") == 3)
+        .groupBy(SOURCE_FILE)
+        .agg(F.max_by("run_id", F.struct("_last", "run_id")).alias("run_id"))
+    )
+    return records.join(chosen, ["run_id", SOURCE_FILE], "left_semi")
+
+
+def audit_reconciliation(stage_log: DataFrame, staged: DataFrame) -> DataFrame:
+    """Published stage records beside a fresh audit of the staged rows, per file and stage.
+
+    For every file in either source: the published counts of its latest
+    complete run, the counts the staged rows give now, and both removal shares
+    (removed / rows before), so batches whose staged copy and published log
+    disagree stand out. Missing sides are NULL.
+    """
+    published = latest_complete_runs(stage_log).select(
+        SOURCE_FILE,
+        "stage_no",
+        "stage",
+        F.col("rows_before").alias("published_before"),
+        F.col("rows_after").alias("published_after"),
+        F.col("rows_removed").alias("published_removed"),
+    )
+    fresh = file_audit(staged).select(
+        SOURCE_FILE,
+        "stage_no",
+        F.col("stage").alias("_stage"),
+        F.col("rows_before").alias("staged_before"),
+        F.col("rows_after").alias("staged_after"),
+        F.col("rows_removed").alias("staged_removed"),
+    )
+    joined = published.join(fresh, [SOURCE_FILE, "stage_no"], "full")
+    return joined.select(
+        SOURCE_FILE,
+        F.col("stage_no").cast("int").alias("stage_no"),
+        F.coalesce("stage", "_stage").alias("stage"),
+        "published_before",
+        "published_after",
+        "published_removed",
+        "staged_before",
+        "staged_after",
+        "staged_removed",
+        F.try_divide(F.col("published_removed").cast("double"), F.col("published_before").cast("double")).alias(
+            "published_removed_share"
+        ),
+        F.try_divide(F.col("staged_removed").cast("double"), F.col("staged_before").cast("double")).alias(
+            "staged_removed_share"
+        ),
+    )
+
+
 def corpus_audit(stage_log: DataFrame) -> DataFrame:
     """Headline of a cleaning log: rows removed in total and by rule, and their share.
 
@@ -359,3 +420,27 @@ SELECT CAST(count(*) AS BIGINT) AS files,
          AS removed_pct
 FROM chosen
 """
+
+RECONCILIATION_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (run_id, stage_no) * FROM stage_log),
+runs AS (
+  SELECT run_id, source_file, max(logged_at) AS last_at,
+         count(*) FILTER (WHERE stage_no IN (1, 2, 3)) AS n_stages
+  FROM r GROUP BY run_id, source_file
+),
+chosen AS (
+  SELECT * FROM runs WHERE n_stages = 3
+  QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY last_at DESC, run_id DESC) = 1
+),
+pub AS (SELECT r.* FROM r JOIN chosen USING (run_id, source_file)),
+fresh AS ({STAGE_COUNTS_BY_FILE_SQL})
+SELECT coalesce(pub.source_file, fresh.source_file) AS source_file,
+       CAST(coalesce(pub.stage_no, fresh.stage_no) AS INTEGER) AS stage_no,
+       coalesce(pub.stage, fresh.stage) AS stage,
+       pub.rows_before AS published_before, pub.rows_after AS published_after,
+       pub.rows_removed AS published_removed,
+       fresh.rows_before AS staged_before, fresh.rows_after AS staged_after, fresh.rows_removed AS staged_removed,
+       CASE WHEN pub.rows_before <> 0 THEN pub.rows_removed / pub.rows_before END AS published_removed_share,
+       CASE WHEN fresh.rows_before <> 0 THEN fresh.rows_removed / fresh.rows_before END AS staged_removed_share
+FROM pub FULL JOIN fresh ON pub.source_file = fresh.source_file AND pub.stage_no = fresh.stage_no
+"""

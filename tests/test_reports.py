@@ -23,6 +23,7 @@ CASES = [
     (catalog.rejected_rows, audit.REJECTED_ROWS_SQL),
     (catalog.audit_chain_check, audit.RUN_CHAIN_CHECK_SQL),
     (catalog.corpus_audit, audit.CORPUS_REMOVAL_SQL),
+    (catalog.audit_reconciliation, audit.RECONCILIATION_SQL),
     (catalog.row_count, profile.ROW_COUNT_SQL),
     (catalog.time_range, profile.TIME_RANGE_SQL),
     (catalog.describe_columns, profile.COLUMN_SUMMARY_SQL),
