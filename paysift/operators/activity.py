@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.predicates import weighted_count
 from paysift.functions.timeutil import SECONDS_PER_DAY, epoch_seconds, utc_date, utc_hour
 from paysift.operators.cleaning import drop_exact_duplicates
 from paysift.schema import (
     BATCH_DAYS,
-    BATCH_COLUMNS,
     CUSTOMER_ID,
     FEATURE_COLUMNS,
     SOURCE_FILE,
