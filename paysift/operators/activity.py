@@ -280,7 +280,7 @@ def transaction_rate(cleaned: DataFrame, mean_limit: float = 50, peak_limit: int
     )
 
 
-# Reference SQL (DuckDB), over a ``payments`` view. ``cleaned`` is the flagship clean.
+# Expected-result SQL (DuckDB), over a ``payments`` view. ``cleaned`` is the flagship clean.
 _CLEANED = """cleaned AS (
   SELECT DISTINCT tx_id, tx_datetime, customer_id, terminal_id, tx_amount, tx_time_in_seconds,
          tx_time_in_days, tx_is_fraud, tx_fraud_scenario, source_file

@@ -317,7 +317,7 @@ def corpus_audit(stage_log: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the audits, over ``payments`` and ``stage_log`` views.
+# Expected-result SQL (DuckDB) for the audits, over ``payments`` and ``stage_log`` views.
 STAGE_COUNTS_BY_FILE_SQL = """
 WITH g AS (
   SELECT source_file, customer_id, tx_amount, count(*) AS copies

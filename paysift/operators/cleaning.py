@@ -88,7 +88,7 @@ def clean_for_training(df: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the cleaning rules, over a ``payments`` view.
+# Expected-result SQL (DuckDB) for the cleaning rules, over a ``payments`` view.
 CLEANED_PAYMENTS_SQL = """
 SELECT DISTINCT tx_id, tx_datetime, customer_id, terminal_id, tx_amount,
        tx_time_in_seconds, tx_time_in_days, tx_is_fraud, tx_fraud_scenario, source_file

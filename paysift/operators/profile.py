@@ -230,7 +230,7 @@ def profile_batch(payments: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS)
     return stats
 
 
-# Reference SQL (DuckDB), over a ``payments`` view.
+# Expected-result SQL (DuckDB), over a ``payments`` view.
 ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows FROM payments"
 
 TIME_RANGE_SQL = "SELECT min(tx_datetime) AS earliest, max(tx_datetime) AS latest FROM payments"

@@ -42,7 +42,7 @@ def boundary_sample(staged: DataFrame, k: int = 10_000, order_by: str = LINE_NO)
     return out
 
 
-# Reference SQL (DuckDB) over a ``payments`` view.
+# Expected-result SQL (DuckDB) over a ``payments`` view.
 FIRST_ROWS_PER_FILE_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS rn FROM payments

@@ -1,4 +1,4 @@
-"""Each report over the staged tables equals its reference SQL run by DuckDB."""
+"""Each report over the staged tables equals its expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 
