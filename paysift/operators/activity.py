@@ -183,14 +183,19 @@ def cross_file_duplicates(payments: DataFrame) -> DataFrame:
     The file list per group is a set, so its size is bounded by the number of
     files however many copies the group holds.
     """
+    grouped = payments.groupBy(*TX_COLUMNS).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.collect_set(SOURCE_FILE).alias("_files"),
+    )
+    # The distinct file count is the size of the file set: no second distinct aggregate is needed.
     return (
-        payments.groupBy(*TX_COLUMNS)
-        .agg(
-            F.countDistinct(SOURCE_FILE).cast("bigint").alias("n_files"),
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.sort_array(F.collect_set(SOURCE_FILE)).alias("files"),
+        grouped.where(F.size("_files") >= 2)
+        .select(
+            *TX_COLUMNS,
+            F.size("_files").cast("bigint").alias("n_files"),
+            "rows",
+            F.sort_array("_files").alias("files"),
         )
-        .where(F.col("n_files") >= 2)
     )
 
 
