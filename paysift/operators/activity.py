@@ -132,13 +132,17 @@ def customer_activity(cleaned: DataFrame) -> DataFrame:
 
 
 def rare_terminals(cleaned: DataFrame, k: int = 5) -> DataFrame:
-    """Terminals with fewer than ``k`` cleaned transactions, and the files they occur in."""
+    """Terminals with fewer than ``k`` cleaned transactions, and the files they occur in.
+
+    File counts are sizes of file sets (bounded by the number of batches), which
+    keeps the aggregate a single pass without an expanded distinct.
+    """
     return (
         cleaned.where(F.col(TERMINAL_ID).isNotNull())
         .groupBy(TERMINAL_ID)
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("transactions"),
-            F.countDistinct(SOURCE_FILE).cast("bigint").alias("files"),
+            F.size(F.collect_set(SOURCE_FILE)).cast("bigint").alias("files"),
         )
         .where(F.col("transactions") < k)
     )
@@ -171,7 +175,7 @@ def repeated_ids(cleaned: DataFrame) -> DataFrame:
         .groupBy(TX_ID)
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.countDistinct(SOURCE_FILE).cast("bigint").alias("n_files"),
+            F.size(F.collect_set(SOURCE_FILE)).cast("bigint").alias("n_files"),
         )
         .where(F.col("rows") > 1)
     )
