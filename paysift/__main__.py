@@ -17,6 +17,7 @@ from paysift.plans import jobs
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the clean and print the run's stage counts."""
     parser = argparse.ArgumentParser(prog="paysift", description="Clean raw payment batch files with Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     for command, source in (("clean-directory", "raw_dir"), ("clean-file", "raw_file")):
