@@ -1,16 +1,7 @@
 """Connected components of the customer-terminal graph.
 
-Customers and terminals are vertices; every transaction is an edge. Each
-customer gets the smallest customer id of its component as a label.
-
-The labels are found by min-label propagation over the distinct edges,
-alternating customer -> terminal -> customer, with a pointer-jumping step
-(a customer takes the label of its label's own label) that shortens chains,
-so the rounds grow with the logarithm of the component diameter rather than
-the diameter itself. Every round is a few joins and aggregates over the
-edge table; the label table is checkpointed each round to keep the lineage
-short and to survive executor loss. Hub vertices such as the default terminal
-are handled by partial aggregation and by adaptive skew-join splitting.
+Customers and terminals are vertices; every transaction is an edge. Each customer gets the
+smallest customer id of its component as a label.
 """
 
 from __future__ import annotations
@@ -18,55 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.functions.components import connected_components
 from paysift.schema import CUSTOMER_ID, TERMINAL_ID
 
 
-def _require_checkpoint_dir(df: DataFrame) -> None:
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) before computing components")
-
-
-def customer_components(edges: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def customer_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labels of a bipartite ``(customer_id, terminal_id)`` edge table.
 
     Returns ``(customer_labels, terminal_labels)`` with columns
-    ``(customer_id, component_id)`` and ``(terminal_id, component_id)``.
+    ``(customer_id, component_id)`` and ``(terminal_id, component_id)``. A terminal links its
+    customers through the smallest of them, so the graph to solve has one link per edge.
     """
-    _require_checkpoint_dir(edges)
     edges = edges.select(CUSTOMER_ID, TERMINAL_ID).distinct().checkpoint()
-    labels = edges.select(CUSTOMER_ID).distinct().withColumn("component_id", F.col(CUSTOMER_ID)).checkpoint()
-    for _ in range(max_rounds):
-        terminal_labels = (
-            edges.join(labels, CUSTOMER_ID).groupBy(TERMINAL_ID).agg(F.min("component_id").alias("component_id"))
-        )
-        spread = (
-            edges.join(terminal_labels, TERMINAL_ID)
-            .groupBy(CUSTOMER_ID)
-            .agg(F.min("component_id").alias("component_id"))
-        )
-        jumped = (
-            spread.alias("c")
-            .join(spread.alias("p"), F.col("c.component_id") == F.col(f"p.{CUSTOMER_ID}"), "left")
-            .select(
-                F.col(f"c.{CUSTOMER_ID}").alias(CUSTOMER_ID),
-                F.least(F.col("c.component_id"), F.coalesce(F.col("p.component_id"), F.col("c.component_id"))).alias(
-                    "component_id"
-                ),
-            )
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("component_id", "_old"), CUSTOMER_ID).where(
-            F.col("component_id") != F.col("_old")
-        )
-        labels = jumped
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    terminal_labels = (
-        edges.join(labels, CUSTOMER_ID).groupBy(TERMINAL_ID).agg(F.min("component_id").alias("component_id"))
+    first = edges.groupBy(TERMINAL_ID).agg(F.min(CUSTOMER_ID).alias("first"))
+    links = edges.join(first, TERMINAL_ID).select(F.col(CUSTOMER_ID).alias("a"), F.col("first").alias("b"))
+    linked = connected_components(links).select(
+        F.col("id").alias(CUSTOMER_ID), F.col("component").alias("component_id")
+    )
+    labels = (
+        edges.select(CUSTOMER_ID)
+        .distinct()
+        .join(linked, CUSTOMER_ID, "left")
+        .select(CUSTOMER_ID, F.coalesce("component_id", CUSTOMER_ID).alias("component_id"))
     )
-    return labels, terminal_labels
+    terminals = first.join(labels.withColumnRenamed(CUSTOMER_ID, "first"), "first").select(TERMINAL_ID, "component_id")
+    return labels, terminals
 
 
 def customer_terminal_components(cleaned: DataFrame) -> DataFrame:
