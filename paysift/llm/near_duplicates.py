@@ -3,22 +3,22 @@
 A document is the set of its four-word shingles. Documents with equal sets form a class, and one
 of each class goes on. Bands of its minima put it in buckets with likely neighbours; the low
 bits of the minima, packed into bit planes, then give an estimate of the similarity that is
-corrected for chance agreement. Pairs that may be similar enough are confirmed on the full sets.
-
-A bucket's members are first compared with its smallest id only, which links most copies to their
-original. Only members that are still in different components are compared with each other, so
-large groups of copies don't become all their pairs.
+corrected for chance agreement. Only members with a likely neighbour get their texts back, and
+their pairs are confirmed on the full sets until what can be connected is connected. No step
+returns pairs: a bucket gives the ids of such members, then at most one link for each of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from paysift.functions.components import connected_components
 from paysift.llm.rows import table, texts_of
@@ -31,8 +31,8 @@ MINIMA, BITS = 256, 4
 BANDS, BAND_ROWS = 28, 5
 #: Pairs estimated below this aren't confirmed: 4.5 deviations of the estimate under 0.8.
 LEAST_ESTIMATE = 0.68
-#: Members of a bucket that are compared at once.
-BLOCK = 2048
+#: Members of a bucket in one block; two blocks are compared at once.
+BLOCK = 512
 
 WORDS = MINIMA // 64
 SIGNATURE = "id long, n_shingles long, shingle_set binary, planes array<long>, bands array<long>"
@@ -65,18 +65,6 @@ class Signer:
         return keys.view(np.int64)
 
 
-def sets_of(texts: DataFrame) -> DataFrame:
-    """`id` and all `shingles` of each text, as sorted 64-bit hashes."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            found = [shingles(hasher.of(normalised(t, SPACED)), SHINGLE_WORDS).view(np.int64) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
-
-    return texts.mapInArrow(hashed, "id long, shingles array<long>")
-
-
 def signatures(texts: DataFrame) -> DataFrame:
     """Set size, a 128-bit hash of the set, bit planes and bands of each text; no words, no hash."""
 
@@ -101,77 +89,115 @@ def signatures(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(signed, SIGNATURE)
 
 
-def agreement(differing: Column | np.ndarray) -> Column | np.ndarray:
+def agreement(differing: np.ndarray) -> np.ndarray:
     """Similarity from the number of differing minima, without those that agree by chance."""
     return (1 - differing / MINIMA - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
-def estimate(a: str, b: str) -> Column:
-    differing = F.lit(0)
-    for word in range(WORDS):
-        planes = [F.col(a)[p * WORDS + word].bitwiseXOR(F.col(b)[p * WORDS + word]) for p in range(BITS)]
-        differing = differing + F.bit_count(planes[0].bitwiseOR(planes[1]).bitwiseOR(planes[2]).bitwiseOR(planes[3]))
-    return agreement(differing)
+def likely_pairs(bucket: int, planes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """Places of members that are likely similar enough, the likeliest pairs first.
 
+    A pair that shares several buckets belongs to the first of them.
+    """
+    planes, found = planes.view(np.uint64), [np.empty((3, 0))]
+    for i in range(0, len(planes), 64):
+        differing = (planes[i : i + 64, None] ^ planes[None, i:]).reshape(-1, len(planes) - i, BITS, WORDS)
+        similar = agreement(np.bitwise_count(np.bitwise_or.reduce(differing, axis=2)).sum(axis=2))
+        one, other = np.nonzero(np.triu(similar >= LEAST_ESTIMATE, 1))
+        first = (bands[i + one] == bands[i + other]).argmax(axis=1)
+        own = bands[i + one, first] == bucket
+        found.append(np.stack([i + one, i + other, similar[one, other]])[:, own])
+    pairs = np.concatenate(found, axis=1)
+    return pairs[:2, np.argsort(-pairs[2], kind="stable")].astype(np.int64)
+
+
+def links(ids: list[int], sets: list[np.ndarray], pairs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs that share 80 of 100 shingles or more; none between members that are connected yet."""
+    root = list(range(len(ids)))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    for i, j in pairs.T.tolist():
+        if (a := top(i)) != (b := top(j)):
+            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * shared >= 80 * (len(sets[i]) + len(sets[j]) - shared):
+                root[a] = b
+                yield ids[i], ids[j]
+
+
+def by_group(rows: DataFrame, work: Callable[[pa.Table], Iterator[tuple]], result: str) -> DataFrame:
+    """Hand all rows of each `bucket`, `low` and `high` to `work` at once, and gather its tuples."""
+    keys = ["bucket", "low", "high"]
+    schema = to_arrow_schema(StructType.fromDDL(result))
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs `a`, `b` whose full sets share 80 of 100 shingles or more."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = sets_of(texts.join(ids, "id", "left_semi")).checkpoint()
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
-    shared = F.size(F.array_intersect("one", "other"))
-    return both.where(100 * shared >= 80 * (F.size("one") + F.size("other") - shared)).select("a", "b")
+    def worked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def results(table: pa.Table, edges: list[int]) -> pa.RecordBatch:
+            out = [row for a, b in zip(edges, edges[1:]) for row in work(table.slice(a, b - a))]
+            columns = zip(*out) if out else [()] * len(schema)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            table = pa.Table.from_batches([*waiting, batch])
+            places = np.stack([table.column(key).to_numpy() for key in keys])
+            edges = [0, *(np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0)) + 1).tolist()]
+            yield results(table, edges)
+            waiting = table.slice(edges[-1]).to_batches()
+        if waiting:
+            table = pa.Table.from_batches(waiting)
+            yield results(table, [0, len(table)])
 
-def likely_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of a bucket's members in different components whose estimate is high enough.
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(worked, result)
 
-    `members` has `bucket`, `id`, `component` and `planes`. Large buckets are dealt out in blocks,
-    and each pair of blocks is compared on its own, so no task holds a whole bucket.
-    """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(sizes, "bucket")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component", "planes")
-    )
 
-    def compared(ids: np.ndarray, components: np.ndarray, planes: np.ndarray) -> Iterator[np.ndarray]:
-        for i in range(0, len(ids), 64):
-            differing = (planes[i : i + 64, None] ^ planes[None]).reshape(-1, len(ids), BITS, WORDS)
-            differing = np.bitwise_count(np.bitwise_or.reduce(differing, axis=2)).sum(axis=2)
-            likely = (agreement(differing) >= LEAST_ESTIMATE) & (components[i : i + 64, None] != components)
-            one, other = np.nonzero(likely)
-            yield np.stack([ids[i + one], ids[other]])[:, ids[i + one] < ids[other]]
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: pa.Table | None = None
-
-        def pairs(rows: pa.Table) -> pa.RecordBatch:
-            keys = np.stack([rows.column(i).to_numpy() for i in range(3)])
-            ids, components = rows.column("id").to_numpy(), rows.column("component").to_numpy()
-            planes = rows.column("planes").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
-            edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), len(ids)]
-            out = [np.empty((2, 0), np.int64)]
-            for a, b in zip(edges, edges[1:]):
-                out += compared(ids[a:b], components[a:b], planes[a:b])
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(out, axis=1)], ["a", "b"])
+def matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if rest is None else pa.concat_tables([rest, rows])
-            keys = np.stack([rows.column(i).to_numpy() for i in range(3)])
-            last = int((keys == keys[:, -1:]).all(axis=0).argmax()) if len(rows) else 0
-            rest = rows.slice(last)
-            if last:
-                yield pairs(rows.slice(0, last))
-        if rest is not None and len(rest):
-            yield pairs(rest)
 
-    keys = ["bucket", "low", "high"]
-    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(found, "a long, b long").distinct()
+def members_with_neighbours(group: pa.Table) -> Iterator[tuple]:
+    """Keys and ids of a group's members that are likely similar enough to another."""
+    bucket, low, high = (group.column(i)[0].as_py() for i in range(3))
+    pairs = likely_pairs(bucket, matrix(group.column("planes")), matrix(group.column("bands")))
+    ids = group.column("id").to_numpy()
+    return ((bucket, low, high, i) for i in ids[np.unique(pairs)].tolist())
+
+
+def confirmed_links(hasher: WordHasher, signer: Signer) -> Callable[[pa.Table], Iterator[tuple]]:
+    """Links between a group's members by the full sets of their texts."""
+
+    def confirmed(group: pa.Table) -> Iterator[tuple]:
+        sets = [shingles(hasher.of(normalised(t, SPACED)), SHINGLE_WORDS) for t in group.column("text").to_pylist()]
+        minima = [signer.minima(found) for found in sets]
+        planes, bands = (np.stack([make(m) for m in minima]) for make in (signer.planes, signer.bands))
+        return links(group.column("id").to_pylist(), sets, likely_pairs(group.column("bucket")[0].as_py(), planes, bands))
+
+    return confirmed
+
+
+def near_links(texts: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links `a`, `b` that connect all that similar pairs connect, for texts with different sets."""
+    keyed = signed.select("id", F.explode("bands").alias("bucket"))
+    shared = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    own, blocks = F.pmod(F.xxhash64("id"), F.col("blocks")), F.ceil(F.col("size") / BLOCK)
+    dealt = (
+        keyed.join(shared, "bucket")
+        .select("id", "bucket", blocks.alias("blocks"))
+        .select("id", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id")
+        .join(signed.select("id", "planes", "bands"), "id")
+        .select("bucket", "low", "high", "id", "planes", "bands")
+    )
+    likely = by_group(dealt, members_with_neighbours, "bucket long, low long, high long, id long").checkpoint()
+    return by_group(
+        likely.join(texts, "id").select("bucket", "low", "high", "id", "text"),
+        confirmed_links(WordHasher(), Signer()),
+        "a long, b long",
+    )
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -184,25 +210,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     texts = texts_of(documents, id_column, text_column).withColumn("id", F.col("id").cast("long"))
     signed = signatures(texts).checkpoint()
     classes = signed.where("shingle_set is not null").groupBy("shingle_set").agg(F.min("id").alias("class")).checkpoint()
-    distinct = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", "planes", "bands")
-    planes = distinct.select("id", "planes")
-
-    keyed = distinct.select("id", F.explode("bands").alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.count("*").alias("size"))
-    members = keyed.join(shared.where("hub < last").drop("last"), "bucket").checkpoint()
-
-    pairs = members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    pairs = pairs.join(planes.toDF("a", "one"), "a").join(planes.toDF("b", "other"), "b")
-    pairs = pairs.where(estimate("one", "other") >= LEAST_ESTIMATE).select("a", "b").checkpoint()
-    links = confirmed(pairs, texts).checkpoint()
-
-    components = connected_components(links)
-    placed = members.where("size > 2").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_ = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = placed.join(open_.select("bucket"), "bucket", "left_semi").join(planes, "id")
-    more = likely_pairs(rest.select("bucket", "id", "component", "planes")).join(pairs, ["a", "b"], "left_anti").checkpoint()
-    if not more.isEmpty():
-        components = connected_components(components.toDF("a", "b").union(confirmed(more, texts)))
+    first = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
+    components = connected_components(near_links(texts, first))
 
     joined = classes.join(components.toDF("class", "component"), "class", "left").select(
         "shingle_set", F.coalesce("component", "class").alias("component")
