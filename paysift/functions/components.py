@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.functions.shared import shared_folder
+
 
 def _links(links: DataFrame) -> DataFrame:
     """Distinct links, the larger id first."""
@@ -17,10 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has the columns `a` and `b`. Each round joins every id's larger neighbours, then its
     smaller ones, to its smallest neighbour. That keeps the components, never adds links, and
     halves long chains, so a chain of n ids takes about log2(n) rounds. It ends when a round
-    changes nothing. Every round is written to the checkpoint folder, which must be set.
+    changes nothing. Every round is written to the shared folder.
     """
-    if not links.sparkSession.sparkContext.getCheckpointDir():
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    shared_folder(links.sparkSession)
     links, before = _links(links).checkpoint(), None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

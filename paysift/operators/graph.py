@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.components import connected_components
+from paysift.functions.shared import shared_folder
 from paysift.schema import CUSTOMER_ID, TERMINAL_ID
 
 
@@ -20,6 +21,7 @@ def customer_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``(customer_id, component_id)`` and ``(terminal_id, component_id)``. A terminal links its
     customers through the smallest of them, so the graph to solve has one link per edge.
     """
+    shared_folder(edges.sparkSession)
     edges = edges.select(CUSTOMER_ID, TERMINAL_ID).distinct().checkpoint()
     first = edges.groupBy(TERMINAL_ID).agg(F.min(CUSTOMER_ID).alias("first"))
     links = edges.join(first, TERMINAL_ID).select(F.col(CUSTOMER_ID).alias("a"), F.col("first").alias("b"))
