@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.functions.shared import shared_folder
 from paysift.llm.rows import table, texts_of
 from paysift.llm.words import ALPHANUMERIC, normalised
 
@@ -121,6 +122,7 @@ def find_passages(
 
         rows = rows.mapInArrow(scanned, f"id {id_type}, text string, {FOUND}")
         if part < parts - 1:
+            shared_folder(documents.sparkSession)
             rows = rows.checkpoint()
     return rows
 

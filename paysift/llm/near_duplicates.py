@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paysift.functions.components import connected_components
+from paysift.functions.shared import shared_folder
 from paysift.llm.rows import table, texts_of
 from paysift.llm.words import MULTIPLIER, SPACED, WordHasher, mixed, normalised, shingles
 
@@ -208,6 +209,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     texts have no shingles and are linked with nothing; texts of one to three words have one.
     """
     texts = texts_of(documents, id_column, text_column).withColumn("id", F.col("id").cast("long"))
+    shared_folder(documents.sparkSession)
     signed = signatures(texts).checkpoint()
     classes = signed.where("shingle_set is not null").groupBy("shingle_set").agg(F.min("id").alias("class")).checkpoint()
     first = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
