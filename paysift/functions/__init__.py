@@ -1,27 +1 @@
-"""Column expressions shared by the operators: predicates, parsing and UTC time math."""
-
-from paysift.functions.predicates import (
-    amount_bad,
-    amount_ok,
-    customer_bad,
-    customer_ok,
-    weighted_count,
-)
-from paysift.functions.timeutil import (
-    epoch_seconds,
-    utc_date,
-    utc_hour,
-    utc_month,
-)
-
-__all__ = [
-    "amount_bad",
-    "amount_ok",
-    "customer_bad",
-    "customer_ok",
-    "weighted_count",
-    "epoch_seconds",
-    "utc_date",
-    "utc_hour",
-    "utc_month",
-]
+"""Helpers shared by the operators."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from paysift.functions.timeutil import SECONDS_PER_DAY, epoch_seconds, utc_date, utc_hour
 from paysift.operators.cleaning import drop_exact_duplicates
@@ -132,18 +133,13 @@ def customer_activity(cleaned: DataFrame) -> DataFrame:
 
 
 def rare_terminals(cleaned: DataFrame, k: int = 5) -> DataFrame:
-    """Terminals with fewer than ``k`` cleaned transactions, and the files they occur in.
-
-    File counts are sizes of file sets (bounded by the number of batches), which
-    keeps the aggregate a single pass without an expanded distinct.
-    """
+    """Terminals with fewer than ``k`` cleaned transactions, and the files they occur in."""
     return (
         cleaned.where(F.col(TERMINAL_ID).isNotNull())
+        .groupBy(TERMINAL_ID, SOURCE_FILE)
+        .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy(TERMINAL_ID)
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("transactions"),
-            F.size(F.collect_set(SOURCE_FILE)).cast("bigint").alias("files"),
-        )
+        .agg(F.sum("_n").cast("bigint").alias("transactions"), F.count(SOURCE_FILE).cast("bigint").alias("files"))
         .where(F.col("transactions") < k)
     )
 
@@ -156,15 +152,14 @@ def new_customers_per_file(cleaned: DataFrame) -> DataFrame:
     customers equal the distinct customers overall.
     """
     seen = cleaned.where(F.col(CUSTOMER_ID).isNotNull()).select(SOURCE_FILE, CUSTOMER_ID).distinct()
-    per_file = seen.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
-    first = (
-        seen.groupBy(CUSTOMER_ID)
-        .agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
+    first = F.min(SOURCE_FILE).over(Window.partitionBy(CUSTOMER_ID))
+    return (
+        seen.withColumn("_first", first)
         .groupBy(SOURCE_FILE)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("new_customers"))
-    )
-    return per_file.join(first, SOURCE_FILE, "left").select(
-        SOURCE_FILE, "customers", F.coalesce("new_customers", F.lit(0).cast("bigint")).alias("new_customers")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("customers"),
+            F.count_if(F.col(SOURCE_FILE) == F.col("_first")).cast("bigint").alias("new_customers"),
+        )
     )
 
 
@@ -172,11 +167,10 @@ def repeated_ids(cleaned: DataFrame) -> DataFrame:
     """Transaction ids held by more than one row, with their rows and distinct files."""
     return (
         cleaned.where(F.col(TX_ID).isNotNull())
+        .groupBy(TX_ID, SOURCE_FILE)
+        .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy(TX_ID)
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.size(F.collect_set(SOURCE_FILE)).cast("bigint").alias("n_files"),
-        )
+        .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(SOURCE_FILE).cast("bigint").alias("n_files"))
         .where(F.col("rows") > 1)
     )
 

@@ -26,7 +26,8 @@ from pyspark.sql.window import Window
 
 from paysift.functions.predicates import amount_bad, amount_ok, customer_bad, customer_ok, weighted_count
 from paysift.functions.replicate import replicate_rows
-from paysift.schema import BATCH_COLUMNS, SOURCE_FILE, STAGES, TX_DATETIME
+from paysift.functions.shared import shared_folder
+from paysift.schema import BATCH_COLUMNS, SOURCE_FILE, STAGES, TEXT_SCHEMA, TX_DATETIME
 from paysift.operators.cleaning import (
     drop_exact_duplicates,
     drop_negative_customers,
@@ -115,11 +116,12 @@ def timed_stage_audit(
             (STAGES[2], drop_nonpositive_amounts),
         ]
     records = []
-    before = df.count()
-    current = df
+    shared_folder(spark)
+    current = df.checkpoint()
+    before = current.count()
     for i, (name, rule) in enumerate(rules, start=1):
         started = time.perf_counter()
-        current = current.transform(rule)
+        current = current.transform(rule).checkpoint()
         after = current.count()
         records.append((i, name, before, after, before - after, time.perf_counter() - started))
         before = after
@@ -177,10 +179,15 @@ def rejected_rows(df: DataFrame) -> DataFrame:
     return rejected_from_groups(copy_groups(df))
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Store quarantined rows partitioned by file, replacing only the files present."""
+def write_quarantine(rejected: DataFrame, path: str, files: DataFrame) -> None:
+    """Store quarantined rows partitioned by file, replacing those of all ``files`` of the run.
+
+    Each file also gets a row without a reason, so that one with nothing removed replaces its
+    earlier rows too. ``read_quarantine`` leaves these rows out.
+    """
+    cleaned = files.select(SOURCE_FILE).distinct()
     (
-        rejected.hint("rebalance", SOURCE_FILE)
+        rejected.unionByName(cleaned, allowMissingColumns=True).hint("rebalance", SOURCE_FILE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SOURCE_FILE)
@@ -188,6 +195,12 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     )
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that the latest clean of each file removed."""
+    schema = T.StructType([*TEXT_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField(SOURCE_FILE, T.StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("reason").isNotNull())
+
+
 # ---------------------------------------------------------------------------
 # Published stage records (a log table written by earlier cleaning runs)
 # ---------------------------------------------------------------------------

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paysift.operators.cleaning import clean_for_training, clean_transactions
+from paysift.functions.predicates import amount_ok, customer_ok
+from paysift.operators.audit import COPIES, copy_groups
+from paysift.operators.cleaning import clean_for_training
 from paysift.schema import FREQUENCY_COLUMNS, NUMERIC_COLUMNS, SOURCE_FILE, TX_DATETIME, TX_ID
 
 
@@ -144,90 +146,84 @@ def column_completeness(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(rows))
 
 
-def _key_stats(df: DataFrame, stage: str, key: str) -> DataFrame:
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    has_key = F.col(key).isNotNull()
-    return per_key.agg(
-        F.lit(stage).alias("stage"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count_if(has_key).cast("bigint").alias("distinct_ids"),
-        F.count_if(has_key & (F.col("_n") > 1)).cast("bigint").alias("repeated_ids"),
-        F.coalesce(F.sum(F.when(~has_key, F.col("_n"))), F.lit(0)).cast("bigint").alias("null_ids"),
-    ).withColumn("is_unique", (F.col("repeated_ids") == 0) & (F.col("null_ids") == 0))
-
-
 def key_uniqueness(payments: DataFrame, key: str = TX_ID) -> DataFrame:
-    """Whether the key repeats, on the raw rows and after the flagship clean. Removes nothing."""
-    return _key_stats(payments, "raw", key).unionByName(_key_stats(clean_transactions(payments), "clean", key))
+    """Whether the key repeats, on the raw rows and after the flagship clean. Removes nothing.
 
-
-def _simple_stats(df: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:
-    stats = (
-        _long_values(df, columns)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").cast("bigint").alias(f"non_null_{suffix}"),
-            F.min("value").alias(f"min_{suffix}"),
-            F.max("value").alias(f"max_{suffix}"),
-            F.avg("value").alias(f"mean_{suffix}"),
+    Equal rows are grouped once; each key's raw rows are its groups' copies, its clean rows the
+    groups that pass the rules.
+    """
+    stages = {"raw": F.sum(COPIES), "clean": F.count_if(customer_ok() & amount_ok())}
+    per_key = copy_groups(payments).groupBy(key).agg(*[n.alias(stage) for stage, n in stages.items()])
+    has_key, zero = F.col(key).isNotNull(), F.lit(0).cast("bigint")
+
+    def counts(stage: str) -> Column:
+        n = F.col(stage)
+        return F.struct(
+            F.lit(stage).alias("stage"),
+            F.coalesce(F.sum(n), zero).cast("bigint").alias("rows"),
+            F.count_if(has_key & (n > 0)).cast("bigint").alias("distinct_ids"),
+            F.count_if(has_key & (n > 1)).cast("bigint").alias("repeated_ids"),
+            F.coalesce(F.sum(F.when(~has_key, n)), zero).cast("bigint").alias("null_ids"),
         )
-    )
-    return stats
+
+    rows = per_key.agg(F.array(*map(counts, stages)).alias("stages")).select(F.inline("stages"))
+    return rows.withColumn("is_unique", (F.col("repeated_ids") == 0) & (F.col("null_ids") == 0))
 
 
 def before_after_profile(payments: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Non-null count, min, max and mean of each numeric column before and after the flagship clean."""
-    before = _simple_stats(payments, columns, "before")
-    after = _simple_stats(clean_transactions(payments), columns, "after")
-    names = payments.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return (
-        names.join(before, "column_name", "left")
-        .join(after, "column_name", "left")
-        .select(
-            "column_name",
-            F.coalesce("non_null_before", F.lit(0).cast("bigint")).alias("non_null_before"),
-            F.coalesce("non_null_after", F.lit(0).cast("bigint")).alias("non_null_after"),
-            "min_before",
-            "min_after",
-            "max_before",
-            "max_after",
-            "mean_before",
-            "mean_after",
-        )
-    )
+    """Non-null count, min, max and mean of each numeric column before and after the flagship clean.
+
+    Equal rows are grouped once: all their copies count before, one of each passing group after.
+    """
+    kept = F.when(customer_ok() & amount_ok(), 1).otherwise(0)
+    groups = copy_groups(payments).withColumn("_kept", kept)
+
+    def stats(name: str) -> Column:
+        value = F.col(name).cast("double")
+        fields = [F.lit(name).alias("column_name")]
+        for suffix, times in (("before", F.col(COPIES)), ("after", F.col("_kept"))):
+            own = F.when(times > 0, value)
+            n = F.coalesce(F.sum(F.when(own.isNotNull(), times)), F.lit(0)).cast("bigint")
+            fields += [
+                n.alias(f"non_null_{suffix}"),
+                F.min(own).alias(f"min_{suffix}"),
+                F.max(own).alias(f"max_{suffix}"),
+                F.try_divide(F.sum(own * times), n.cast("double")).alias(f"mean_{suffix}"),
+            ]
+        return F.struct(*fields)
+
+    ends = [f"{stat}_{suffix}" for stat in ("non_null", "min", "max", "mean") for suffix in ("before", "after")]
+    return groups.agg(F.array(*map(stats, columns)).alias("_s")).select(F.inline("_s")).select("column_name", *ends)
 
 
 def profile_batch(payments: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Per file and numeric column, after the training clean: counts, range, mean,
     sample deviation and the most frequent value (ties to the smallest).
 
-    Values are counted once per (file, column, value); all statistics come from
-    those counts in a second, much smaller aggregate, so the whole profile is
-    two shuffles whatever the number of columns.
+    Values are counted once per (file, column, value). The deviation is summed from each value's
+    distance to the mean, so that it is right for large values close to each other too.
     """
     rows = clean_for_training(payments)
-    counts = (
-        _long_values(rows, columns, keep=[SOURCE_FILE])
-        .groupBy(SOURCE_FILE, "column_name", "value")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    v = F.col("value")
-    c = F.col("c")
+    v, c = F.col("value"), F.col("c")
     present = v.isNotNull()
-    n = F.sum(F.when(present, c))
-    s1 = F.sum(F.when(present, v * c))
-    s2 = F.sum(F.when(present, v * v * c))
-    stats = counts.groupBy(SOURCE_FILE, "column_name").agg(
-        F.coalesce(n, F.lit(0)).cast("bigint").alias("non_null"),
+    keys = [SOURCE_FILE, "column_name"]
+    counts = _long_values(rows, columns, keep=[SOURCE_FILE]).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+    stats = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(present, c)), F.lit(0)).cast("bigint").alias("non_null"),
         F.count_if(present).cast("bigint").alias("distinct_values"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
-        (s1 / n).alias("mean"),
-        F.when(n >= 2, F.sqrt(F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1)))).alias("stddev"),
+        (F.sum(F.when(present, v * c)) / F.sum(F.when(present, c))).alias("mean"),
         F.min_by(F.when(present, v), F.when(present, F.struct((-c).alias("nc"), v.alias("v")))).alias("top_value"),
         F.max(F.when(present, c)).cast("bigint").alias("top_count"),
     )
-    return stats
+    apart = counts.join(stats.select(*keys, "mean"), keys).groupBy(*keys).agg(
+        F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_squares")
+    )
+    deviation = F.when(F.col("non_null") >= 2, F.sqrt(F.col("_squares") / (F.col("non_null") - 1)))
+    return stats.join(apart, keys).select(
+        *keys, "non_null", "distinct_values", "min_value", "max_value", "mean", deviation.alias("stddev"), "top_value", "top_count"
+    )
 
 
 # Expected-result SQL (DuckDB), over a ``payments`` view.

@@ -34,7 +34,7 @@ def approx_amount_quantiles(
     return q.select(SOURCE_FILE, *[F.get("_q", i).cast("float").alias(name) for i, (name, _) in enumerate(percentiles)])
 
 
-def approx_distinct_counts(payments: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def approx_distinct_counts(payments: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct ids, customers and terminals per batch file (HyperLogLog++).
 
     ``relative_error`` is the sketch's relative standard deviation; 0 when a
@@ -55,15 +55,11 @@ def approx_top_terminals(cleaned: DataFrame, min_share: float = 0.01) -> DataFra
     returns are exact, which meets any approximate-count bound. The total is
     a one-row aggregate broadcast to the filter.
     """
-    per_terminal = (
-        cleaned.where(F.col(TERMINAL_ID).isNotNull())
-        .groupBy(TERMINAL_ID)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("transactions"))
-    )
-    total = cleaned.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
+    per_terminal = cleaned.groupBy(TERMINAL_ID).agg(F.count(F.lit(1)).cast("bigint").alias("transactions"))
+    total = per_terminal.agg(F.sum("transactions").alias("_n")).withColumn("_k", F.lit(1))
     return (
         per_terminal.withColumn("_k", F.lit(1))
         .join(F.broadcast(total), "_k")
-        .where(F.col("transactions") >= F.lit(min_share) * F.col("_n"))
+        .where(F.col(TERMINAL_ID).isNotNull() & (F.col("transactions") >= F.lit(min_share) * F.col("_n")))
         .select(TERMINAL_ID, "transactions")
     )

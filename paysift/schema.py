@@ -73,7 +73,6 @@ STAGE_AMOUNTS = "drop non-positive amounts"
 STAGES = [STAGE_DUPLICATES, STAGE_CUSTOMERS, STAGE_AMOUNTS]
 
 # Seconds and days offsets in the data count from this instant (UTC), as Unix seconds.
-TIME_ORIGIN = "2021-03-01 00:00:00"
 TIME_ORIGIN_UNIX = 1614556800
 
 # A batch file covers this many days from the date in its name.

@@ -102,16 +102,12 @@ def start_dedupe(
     sink_dir: str,
     checkpoint_path: str,
     files_per_batch: int = 1,
-    within: str | None = None,
 ) -> StreamingQuery:
     """Emit each (nine values, file) the first time it arrives; later copies are dropped.
 
-    By default the state holds one key per distinct transaction and file for
-    ever, so a copy is caught however late it arrives; on a cluster use the
-    RocksDB state store provider so it lives off-heap and on disk. With
-    ``within`` (a delay such as ``"2 days"``) the state is bounded instead:
-    keys expire once the event-time watermark passes them by that delay, and
-    only copies arriving before then are dropped.
+    The state holds one key per distinct transaction and file for ever, so a copy is caught
+    however late it arrives and no other row is lost; on a cluster use the RocksDB state store
+    provider so it lives off-heap and on disk.
     """
     rows = (
         spark.readStream.schema(schema)
@@ -120,12 +116,9 @@ def start_dedupe(
         .select(*BATCH_COLUMNS)
         .withColumn(TX_AMOUNT, _canonical_amount())
     )
-    if within is None:
-        rows = rows.dropDuplicates()
-    else:
-        rows = rows.withWatermark(TX_DATETIME, within).dropDuplicatesWithinWatermark()
     return (
-        rows.writeStream.format("parquet")
+        rows.dropDuplicates()
+        .writeStream.format("parquet")
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")

@@ -53,8 +53,12 @@ def start_verdicts(
 
 
 def read_verdicts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Verdicts written by :func:`start_verdicts`, with each payment's latency in seconds."""
-    out = spark.read.parquet(sink_dir)
+    """Verdicts written by :func:`start_verdicts`, with each payment's latency in seconds.
+
+    ``started_at`` is when the payment's micro-batch began, ``decided_at`` when the file with the verdict was written, after scoring.
+    """
+    out = spark.read.parquet(sink_dir).withColumnRenamed("decided_at", "started_at")
+    out = out.withColumn("decided_at", F.col("_metadata.file_modification_time"))
     latency = (F.unix_micros("decided_at") - F.unix_micros("arrived_at")) / F.lit(1_000_000.0)
     return out.withColumn("latency_seconds", latency)
 
@@ -76,7 +80,7 @@ def verdict_latency_report(verdicts: DataFrame) -> DataFrame:
     decided = F.unix_micros("decided_at")
     summary = verdicts.agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
-        F.countDistinct("decided_at").cast("bigint").alias("micro_batches"),
+        F.countDistinct("started_at").cast("bigint").alias("micro_batches"),
         ((F.max(decided) - F.min(arrived)) / F.lit(1_000_000.0)).alias("span_seconds"),
         F.percentile("latency_seconds", 0.5).alias("latency_p50"),
         F.percentile("latency_seconds", 0.99).alias("latency_p99"),

@@ -61,12 +61,12 @@ def test_dedupe_and_rates_streams_across_a_restart(spark, work_dir):
     assert rates == {0: 4, 1: 4, 2: 4}
 
 
-def test_bounded_dedupe_drops_copies_within_the_delay(spark, work_dir):
+def test_dedupe_keeps_late_payments(spark, work_dir):
     root = Path(work_dir)
     src = str(root / "in")
     rows = _rows(0, 4)
     schema = spark.createDataFrame(rows, SCHEMA).schema
-    spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(src)
-    spark.createDataFrame(rows[:2], SCHEMA).write.mode("append").parquet(src)
-    streams.start_dedupe(spark, src, schema, str(root / "out"), str(root / "ck"), within="1 day").awaitTermination()
+    for part in (rows[2:], rows[:3]):
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    streams.start_dedupe(spark, src, schema, str(root / "out"), str(root / "ck")).awaitTermination()
     assert sorted(r.tx_id for r in spark.read.parquet(str(root / "out")).collect()) == [0, 1, 2, 3]
