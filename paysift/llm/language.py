@@ -173,14 +173,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_known_languages(documents: DataFrame, least_score: float = 0.3) -> DataFrame:
+def keep_known_languages(documents: DataFrame, least_score: float = 0.1, judged_from: int = 200) -> DataFrame:
     """Documents in a language that the table's own `lang` values teach.
 
-    Rejects texts without a letter and texts that resemble no language's prototype.
+    Rejects texts without a letter, and texts of `judged_from` characters or more that resemble no
+    language's prototype. Shorter ones have too few trigrams for a high cosine in any language.
     """
     model = fit_languages(documents)
 
     def known(texts: list[str | None]) -> list[bool]:
-        return [lang != UNDETERMINED and score >= least_score for lang, score in model.predictions(texts)]
+        return [
+            language != UNDETERMINED and (score >= least_score or len(text) < judged_from)
+            for text, (language, score) in zip(texts, model.predictions(texts))
+        ]
 
     return kept_rows(documents, "text", known)
