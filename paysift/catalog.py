@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators import activity, audit, cleaning, graph, profile, sampling, scoring, sketches
+from paysift.operators import activity, audit, cleaning, graph, history, monitoring, profile, sampling, scoring, sketches
 from paysift.plans import ledger as ledger_ops
 from paysift.sources import listing, text
 from paysift.schema import SOURCE_FILE
@@ -321,6 +321,26 @@ def monthly_missed_fraud_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.monthly_missed_fraud_loss(_payments(spark, data_dir), _scores(spark, data_dir))
 
 
+def model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged payments, F1 and score drift of each model, batch by batch."""
+    return monitoring.model_monitor(_payments(spark, data_dir), _scores(spark, data_dir))
+
+
+def false_block_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers gone by the next batch, with and without a wrongly blocked payment."""
+    return monitoring.false_block_churn(_payments(spark, data_dir), _scores(spark, data_dir))
+
+
+def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent spending of the customer and known fraud of the terminal at each cleaned payment."""
+    return history.transaction_features(_cleaned(spark, data_dir))
+
+
+def verdict_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and longest time to a verdict and to the client's confirmation, day by day."""
+    return monitoring.verdict_response_times(read_table(spark, data_dir, "payment_events"))
+
+
 # --- raw lines -------------------------------------------------------------
 
 

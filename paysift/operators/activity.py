@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from paysift.functions.timeutil import SECONDS_PER_DAY, epoch_seconds, utc_date, utc_hour
 from paysift.operators.cleaning import drop_exact_duplicates
 from paysift.schema import (
+    BATCH_COLUMNS,
     BATCH_DAYS,
     CUSTOMER_ID,
     FEATURE_COLUMNS,
@@ -178,22 +179,20 @@ def repeated_ids(cleaned: DataFrame) -> DataFrame:
 def cross_file_duplicates(payments: DataFrame) -> DataFrame:
     """Transactions that occur with identical values in more than one batch file.
 
-    The file list per group is a set, so its size is bounded by the number of
-    files however many copies the group holds.
+    Copies are counted per file first. File names are only gathered for transactions whose hash
+    occurs in several files, which leaves out nearly all rows.
     """
-    grouped = payments.groupBy(*TX_COLUMNS).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.collect_set(SOURCE_FILE).alias("_files"),
-    )
-    # The distinct file count is the size of the file set: no second distinct aggregate is needed.
+    per_file = payments.groupBy(*BATCH_COLUMNS).agg(F.count("*").alias("_n")).withColumn("_key", F.xxhash64(*TX_COLUMNS))
+    several = per_file.groupBy("_key").agg(F.count("*").alias("_files")).where("_files > 1")
     return (
-        grouped.where(F.size("_files") >= 2)
-        .select(
-            *TX_COLUMNS,
-            F.size("_files").cast("bigint").alias("n_files"),
-            "rows",
-            F.sort_array("_files").alias("files"),
+        per_file.join(several, "_key", "left_semi")
+        .groupBy(*TX_COLUMNS)
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("_n").alias("rows"),
+            F.sort_array(F.collect_list(SOURCE_FILE)).alias("files"),
         )
+        .where("n_files > 1")
     )
 
 

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ["payments", "tx_lines", "scores", "source_files", "output_files", "done_ledger", "stage_log"]
+TABLES = ["payments", "tx_lines", "scores", "payment_events", "source_files", "output_files", "done_ledger", "stage_log"]
 
 
 def duck_rows(sql: str, data_dir: str, tables=TABLES) -> tuple[list[str], list[tuple]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paysift import catalog
-from paysift.operators import activity, audit, cleaning, profile, sampling, scoring
+from paysift.operators import activity, audit, cleaning, history, monitoring, profile, sampling, scoring
 from paysift.plans import ledger
 from paysift.sources import listing, text
 from tests.compare import assert_same
@@ -62,6 +62,10 @@ CASES = [
     (catalog.acceptance_check, scoring.ACCEPTANCE_SQL),
     (catalog.best_threshold, scoring.BEST_THRESHOLD_SQL),
     (catalog.monthly_missed_fraud_loss, scoring.MONTHLY_MISSED_LOSS_SQL),
+    (catalog.model_monitor, monitoring.MODEL_DRIFT_SQL),
+    (catalog.false_block_churn, monitoring.CHURN_AFTER_FALSE_BLOCKS_SQL),
+    (catalog.transaction_features, history.PAYMENT_HISTORY_SQL),
+    (catalog.verdict_response_times, monitoring.RESPONSE_TIMES_SQL),
     (catalog.malformed_lines, text.MALFORMED_LINES_SQL),
     (catalog.line_quality_summary, text.LINE_QUALITY_SQL),
     (catalog.concat_batches, text.CONCATENATED_BATCHES_SQL),
