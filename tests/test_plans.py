@@ -50,3 +50,9 @@ def test_latest_score_is_an_aggregate_not_a_window(spark, sf_dir):
 def test_boundary_sample_is_top_k(spark, sf_dir):
     plan = _optimized(catalog.boundary_sample(spark, sf_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_model_counts_scan_payments_once(spark, small_dir):
+    counts = catalog.confusion_counts(spark, small_dir)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "payments.parquet" in line for line in plan.splitlines()) == 1
