@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysift.functions.shared import shared_folder
 from paysift.operators import activity, audit, cleaning, graph, history, monitoring, profile, sampling, scoring, sketches
 from paysift.plans import ledger as ledger_ops
+from paysift.plans import release
 from paysift.sources import listing, text
 from paysift.schema import SOURCE_FILE
 from paysift.sources.tables import read_table
@@ -387,6 +389,11 @@ def customer_terminal_components(spark: SparkSession, data_dir: str) -> DataFram
     return graph.customer_terminal_components(_cleaned(spark, data_dir))
 
 
+def release_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new fraud model tested on the newest batch. Models are kept in `fraud-models` in the shared folder."""
+    return release.release_model(_payments(spark, data_dir), f"{shared_folder(spark)}/fraud-models")
+
+
 # --- samples ---------------------------------------------------------------
 
 

@@ -9,12 +9,16 @@ the verdict latency of every payment can be read from the output.
 
 from __future__ import annotations
 
+import dataclasses
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paysift.operators.classifier import FraudModel, score
+from paysift.schema import CUSTOMER_ID, TERMINAL_ID
 
 
 def start_verdicts(
@@ -63,6 +67,56 @@ def read_verdicts(spark: SparkSession, sink_dir: str) -> DataFrame:
     return out.withColumn("latency_seconds", latency)
 
 
+def start_timed_verdicts(
+    spark: SparkSession,
+    model_path: str,
+    source_dir: str,
+    schema: T.StructType,
+    sink_dir: str,
+    checkpoint_path: str,
+    threshold: float = 0.5,
+    keep: tuple[str, ...] = (),
+) -> StreamingQuery:
+    """Give verdicts as soon as payments arrive, and record when each micro-batch's could be read.
+
+    The histories are cached in the order of their keys, so a micro-batch shuffles only its own
+    payments. One that is repeated after a failure replaces its earlier verdicts.
+    """
+    model = FraudModel.load(spark, model_path)
+
+    def cached(history: DataFrame, key: str) -> DataFrame:
+        return history.repartition(key).sortWithinPartitions(key).persist()
+
+    model = dataclasses.replace(
+        model, terminals=cached(model.terminals, TERMINAL_ID), customers=cached(model.customers, CUSTOMER_ID)
+    )
+
+    def decide(payments: DataFrame, batch_id: int) -> None:
+        verdicts = score(model, payments, threshold, keep=(*keep, "arrived_at"))
+        verdicts.write.mode("overwrite").parquet(f"{sink_dir}/verdicts/batch={batch_id}")
+        written = spark.createDataFrame([(datetime.now(timezone.utc),)], "readable_at timestamp")
+        written.coalesce(1).write.mode("overwrite").parquet(f"{sink_dir}/written/batch={batch_id}")
+
+    rows = spark.readStream.schema(schema).parquet(source_dir)
+    return (
+        rows.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+        .writeStream.foreachBatch(decide)
+        .option("checkpointLocation", checkpoint_path)
+        .start()
+    )
+
+
+def verdict_delays(spark: SparkSession, sink_dir: str, by: str) -> DataFrame:
+    """Per value of `by`, verdicts of `start_timed_verdicts` and their mean and longest time from arrival to readable."""
+    verdicts, written = (spark.read.parquet(f"{sink_dir}/{name}") for name in ("verdicts", "written"))
+    delay = (F.unix_micros("readable_at") - F.unix_micros("arrived_at")) / F.lit(1_000_000.0)
+    return (
+        verdicts.join(written, "batch")
+        .groupBy(by)
+        .agg(F.count("*").alias("verdicts"), F.avg(delay).alias("mean_seconds"), F.max(delay).alias("peak_seconds"))
+    )
+
+
 # Load targets for online verdicts: payments per second on average and at peak.
 MEAN_LOAD_TARGET = 50
 PEAK_LOAD_TARGET = 400
