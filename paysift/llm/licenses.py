@@ -21,14 +21,15 @@ PHRASES = {
     "mit": "mit license",
 }
 
-#: Openings of license texts and notices, found even if some words differ.
+#: Openings of license texts and notices, found even if some words differ. Those of three words must be whole, so
+#: that the last one tells them apart.
 NOTICES = {
     "apache-notice": "licensed under the apache license version 2 0 the license you may not use this file except in"
     " compliance with the license you may obtain a copy of the license at",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that"
     " the following conditions are met",
-    "cc-by-nc": "licensed under cc by nc",
-    "cc-by-sa": "licensed under cc by sa",
+    "cc-by-nc": "cc by nc",
+    "cc-by-sa": "cc by sa",
     "gpl-notice": "this program is free software you can redistribute it and or modify it under the terms of the gnu"
     " general public license as published by the free software foundation",
     "lgpl": "gnu lesser general public license",

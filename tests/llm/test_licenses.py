@@ -42,3 +42,11 @@ def test_notices_and_odd_rows(spark):
         (8, 4, [("apache", 1)]),
     ]
     assert find_licenses(documents.limit(0)).count() == 0
+
+
+def test_licenses_that_differ_in_one_word(spark):
+    texts = {1: "Licensed under CC BY-NC 4.0.", 2: "Licensed under CC BY-SA 4.0.", 3: "Licensed under CC BY 4.0."}
+    texts[4] = "under the GNU General Public License"
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["id"]: {p["label"] for p in r["found"]} for r in find_licenses(documents).collect()}
+    assert found == {1: {"cc-by", "cc-by-nc"}, 2: {"cc-by", "cc-by-sa"}, 3: {"cc-by"}, 4: {"gpl"}}
