@@ -32,6 +32,9 @@ MARKER = re.compile(
 )
 SIGNS = 4 * 2 * 3 * 2
 
+#: What marks a rendered turn's begin and end.
+TURN_MARK = re.compile(r"<\|(" + "|".join(ROLES) + r"|end)\|>")
+
 PARSED = "n_turns int, roles array<string>, rendered string"
 
 
@@ -98,7 +101,9 @@ class RoleModel:
 
 
 def render(turns: list[tuple[str, str]]) -> str:
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+    """Turns between marks. Marks inside a text lose their bars, so that no text can forge a turn."""
+    plain = [(role, TURN_MARK.sub(r"<\1>", text)) for role, text in turns]
+    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in plain)
 
 
 def fit_roles(transcripts: DataFrame) -> RoleModel:
