@@ -27,12 +27,11 @@ INLINE = set(
     " strike strong sub sup time tt u var wbr img".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that are no part of an article.
-OUTSIDE = set(
-    "aside button canvas dialog footer form head iframe math menu nav noscript object script select style svg"
-    " template textarea title".split()
-)
-#: Words in class, id and role that mark the same.
+#: Elements whose text isn't part of what a page says.
+UNREAD = set("button canvas iframe math noscript object script select style svg template textarea title".split())
+#: Elements that are no part of an article, unless they hold one.
+OUTSIDE = set("aside dialog footer head menu nav".split())
+#: Words in class, id and role that mark the same, but wrappers of a whole page have them too.
 MARKS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies copyright disqus footer masthead menu modal nav navbar navigation newsletter notice"
@@ -43,6 +42,16 @@ MARKS = set(
 HOLDERS = set("article body div main section table tbody td tr".split())
 
 
+class Mark:
+    """An open or closed element that seems to be no part of an article."""
+
+    def __init__(self, outer: Mark | None, sure: bool):
+        """`sure` ones are dropped even with most of the page's text."""
+        self.outer, self.sure = outer, sure
+        self.holds_article = self.dropped = False
+        self.size = 0
+
+
 class Line(NamedTuple):
     text: str
     tags: int
@@ -51,53 +60,92 @@ class Line(NamedTuple):
 
 
 class LineReader(HTMLParser):
-    """Lines of a page outside menus and the like, in page order."""
+    """Reads a page into pieces of text, each with the innermost marked element around it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []
-        self.words: list[str] = []
+        self.read: list[tuple[list[tuple[str, Mark | None]], int, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, int, Mark | None]] = []
+        self.marks: list[Mark] = []
+        self.words: list[tuple[str, Mark | None]] = []
         self.tags = self.elements = self.hidden = 0
 
     def end_line(self) -> None:
-        if text := " ".join("".join(self.words).split()):
-            self.lines.append(Line(text, self.tags, tuple(n for _, _, n in self.open if n)))
+        if any(not data.isspace() for data, _ in self.words):
+            self.read.append((self.words, self.tags, tuple(n for _, _, n, _ in self.open if n)))
             self.tags = 0
         self.words = []
 
+    def mark(self) -> Mark | None:
+        return self.open[-1][3] if self.open else None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
-            self.words.append(" ")
+            self.words.append((" ", None))
             return
         if tag not in INLINE:
             self.end_line()
         if tag in VOID:
             return
-        values = dict(attrs)
-        marks = re.findall(r"[a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower())
-        outside = tag in OUTSIDE or "hidden" in values or not MARKS.isdisjoint(marks)
-        outside = outside or tag == "header" and not any(name in ("article", "main") for name, _, _ in self.open)
-        outside = outside and tag not in ("html", "body", "article", "main")
-        self.hidden += outside
+        mark, unread = self.mark(), tag in UNREAD
+        if tag in ("article", "main"):
+            around = None if self.hidden else mark
+            while around and not around.holds_article:
+                around.holds_article, around = True, around.outer
+        elif tag not in ("html", "body"):
+            values = dict(attrs)
+            names = re.findall(r"[a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower())
+            sure = tag in OUTSIDE or tag == "header" and not any(o[0] in ("article", "main") for o in self.open)
+            if sure or tag == "form" or "hidden" in values or not MARKS.isdisjoint(names):
+                mark = Mark(mark, sure)
+                self.marks.append(mark)
+        self.hidden += unread
         self.elements += 1
-        self.open.append((tag, outside, self.elements if tag in HOLDERS else 0))
+        self.open.append((tag, unread, self.elements if tag in HOLDERS else 0, mark))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        if any(name == tag for name, _, _ in self.open):
+        if any(o[0] == tag for o in self.open):
             while True:
-                name, outside, _ = self.open.pop()
-                self.hidden -= outside
+                name, unread, _, _ = self.open.pop()
+                self.hidden -= unread
                 if name == tag:
                     break
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
-            self.words.append(data)
+            self.words.append((data, self.mark()))
+
+    def lines(self) -> list[Line]:
+        """The page's lines without marked elements, in page order.
+
+        A marked element stays if it holds an article or main element, or most of the page's text.
+        """
+        for mark in self.marks:
+            mark.dropped = mark.sure and not mark.holds_article or mark.outer is not None and mark.outer.dropped
+        total = 0
+        for data, mark in (piece for words, _, _ in self.read for piece in words):
+            if mark is None or not mark.dropped:
+                total += (size := len(data.strip()))
+                if mark:
+                    mark.size += size
+        for mark in reversed(self.marks):
+            if mark.outer:
+                mark.outer.size += mark.size
+        for mark in self.marks:
+            small = not mark.holds_article and 2 * mark.size <= total
+            mark.dropped = mark.dropped or small or mark.outer is not None and mark.outer.dropped
+
+        lines, before = [], 0
+        for words, tags, holders in self.read:
+            before += tags
+            if text := " ".join("".join(data for data, mark in words if not (mark and mark.dropped)).split()):
+                lines.append(Line(text, before, holders))
+                before = 0
+        return lines
 
 
 def content_lines(lines: list[Line], width: float = 1.0) -> np.ndarray:
@@ -124,7 +172,7 @@ def main_text(html: str | None, most: float = 0.9) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    if not (lines := reader.lines):
+    if not (lines := reader.lines()):
         return ""
     held: dict[int, int] = {}
     for line, content in zip(lines, content_lines(lines)):

@@ -18,6 +18,20 @@ def test_keeps_the_article_alone():
     assert main_text(html) == " ".join(f"Title One & two three Short. {LONG * 3} {LONG}".split())
 
 
+def test_wrappers_with_marked_names_keep_their_text():
+    """The pages are made up for the test."""
+    story, widget = f"<h1>Title</h1><p>{LONG * 3}</p>", "<div class='sidebar'><p>Other</p></div>"
+    whole = " ".join(f"Title {LONG * 3}".split())
+    for body in (
+        f"<div class='content has-sidebar'>{story}{widget}</div>",
+        f"<div id=page class=no-comments><article>{story}</article>{widget}</div>",
+        f"<form id=aspnet>{widget}<main>{story}</main></form>",
+        f"<div class=has-sidebar><article>{story}</article></div><div class=comments><p>{LONG * 2}</p></div>",
+        f"<nav><p>{LONG * 9}</p></nav><div class=no-menu>{story}</div>",
+    ):
+        assert main_text(page(body)) == whole
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<p>", "<script>x", "a &lt; b", "<b>a</b>b <p>c")] == ["", "", "", "", "a < b", "ab c"]
     assert main_text(page("<div>" * 3000 + "deep")) == "deep"
