@@ -2,9 +2,9 @@
 
 The standard library's parser streams each page's events. They make lines, one for each block of
 text, with the number of tags met since the last one. Lines with much text and few tags are
-content: their ratios are smoothed with a Gaussian and split into two clusters. The smallest
-element that holds most of the content's text is the article, and all its lines are kept, short
-ones too, but those in elements that are marked as menus, notices, adverts and the like.
+content: their ratios are smoothed with a Gaussian and split into two clusters. The article is
+around the smallest element that holds most of the content's text, and all its lines are kept,
+short ones too, but those in elements that are marked as menus, notices, adverts and the like.
 """
 
 from __future__ import annotations
@@ -67,6 +67,8 @@ class LineReader(HTMLParser):
         self.read: list[tuple[list[tuple[str, Mark | None]], int, tuple[int, ...]]] = []
         self.open: list[tuple[str, bool, int, Mark | None]] = []
         self.marks: list[Mark] = []
+        #: Numbers of article and main elements.
+        self.articles: set[int] = set()
         self.words: list[tuple[str, Mark | None]] = []
         self.tags = self.elements = self.hidden = 0
 
@@ -102,6 +104,8 @@ class LineReader(HTMLParser):
                 self.marks.append(mark)
         self.hidden += unread
         self.elements += 1
+        if tag in ("article", "main"):
+            self.articles.add(self.elements)
         self.open.append((tag, unread, self.elements if tag in HOLDERS else 0, mark))
 
     def handle_endtag(self, tag: str) -> None:
@@ -166,7 +170,9 @@ def content_lines(lines: list[Line], width: float = 1.0) -> np.ndarray:
 def main_text(html: str | None, most: float = 0.9) -> str:
     """The article's lines joined by spaces; empty without any.
 
-    The article is the smallest element with at least `most` of the content lines' text.
+    The smallest element with at least `most` of the content lines' text shows where the article is.
+    That is the outermost article or main element around it, as titles and leads can stand beside
+    an inner one; without any, the smallest element with all content lines.
     """
     reader = LineReader()
     reader.feed(html or "")
@@ -174,12 +180,16 @@ def main_text(html: str | None, most: float = 0.9) -> str:
     reader.end_line()
     if not (lines := reader.lines()):
         return ""
+    content = [line for line, upper in zip(lines, content_lines(lines)) if upper]
     held: dict[int, int] = {}
-    for line, content in zip(lines, content_lines(lines)):
-        for holder in line.holders if content else ():
+    for line in content:
+        for holder in line.holders:
             held[holder] = held.get(holder, 0) + len(line.text)
-    total = sum(len(line.text) for line, content in zip(lines, content_lines(lines)) if content)
-    article = max((holder for holder, size in held.items() if size >= most * total), default=None)
+    total = sum(len(line.text) for line in content)
+    core = max((holder for holder, size in held.items() if size >= most * total), default=None)
+    around = next((line.holders for line in content if core in line.holders), ())
+    whole = max((holder for holder, size in held.items() if size == total), default=None)
+    article = next((holder for holder in around if holder in reader.articles and holder <= core), whole)
     return " ".join(line.text for line in lines if article is None or article in line.holders)
 
 

@@ -32,6 +32,18 @@ def test_wrappers_with_marked_names_keep_their_text():
         assert main_text(page(body)) == whole
 
 
+def test_title_lead_and_short_sections_stay():
+    """The pages are made up for the test."""
+    lead, text, last = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>", f"<p>{LONG}</p>" * 30, f"<p>{LONG}</p>"
+    whole = " ".join(f"Title {LONG * 33}".split())
+    for body in (
+        f"<article>{lead}<div class=body>{text}</div><section>{last}</section></article><div><p>Other</p></div>",
+        f"<main>{lead}<article>{text}</article><section>{last}</section></main><div><p>Other</p></div>",
+        f"<div><div>{lead}<div>{text}</div><div>{last}</div></div></div><div><a href='/'>Other</a></div>",
+    ):
+        assert main_text(page(body)) == whole
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<p>", "<script>x", "a &lt; b", "<b>a</b>b <p>c")] == ["", "", "", "", "a < b", "ab c"]
     assert main_text(page("<div>" * 3000 + "deep")) == "deep"
