@@ -61,19 +61,19 @@ class Profiles:
             self.used += len(new)
         return self.vectors[self.slots[trigrams]]
 
-    def of(self, text: str | None) -> np.ndarray | None:
-        """The text's profile as a unit vector; none without a letter."""
+    def of(self, text: str | None) -> tuple[np.ndarray | None, int]:
+        """The text's profile as a unit vector, none without a letter; and how many different trigrams it has."""
         points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
         codes = letter_codes()[points].astype(np.int32)
         if not codes.any():
-            return None
+            return None, 0
         codes = np.concatenate(([0], codes, [0]))
         codes = codes[np.concatenate(([True], (codes[1:] != 0) | (codes[:-1] != 0)))]
         trigrams, counts = np.unique(
             (codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:], return_counts=True
         )
         profile = counts.astype(np.float32) @ self._vectors(trigrams).astype(np.float32)
-        return profile / max(float(np.linalg.norm(profile)), 1e-9)
+        return profile / max(float(np.linalg.norm(profile)), 1e-9), len(trigrams)
 
 
 class LanguageModel:
@@ -83,41 +83,52 @@ class LanguageModel:
         self.languages = languages
         self.prototypes = prototypes / np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-9)
 
-    def predictions(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
-        """Language and cosine of each text, the cosine cut to 0 to 1; ties go to the first name."""
+    def predictions(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float, int]]:
+        """Language, cosine and number of different trigrams of each text.
+
+        The cosine is cut to 0 to 1; ties go to the first name.
+        """
         profiles = Profiles()
         for text in texts:
-            profile = profiles.of(text)
+            profile, n_trigrams = profiles.of(text)
             if profile is None or not self.languages:
-                yield UNDETERMINED, 0.0
+                yield UNDETERMINED, 0.0, n_trigrams
             else:
                 cosines = self.prototypes @ profile
                 best = int(np.argmax(cosines))
-                yield self.languages[best], min(1.0, max(0.0, float(cosines[best])))
+                yield self.languages[best], min(1.0, max(0.0, float(cosines[best]))), n_trigrams
 
 
-def fit_languages(
-    documents: DataFrame, eligible: Column | None = None, samples_per_language: int = 2000
-) -> LanguageModel:
-    """Prototypes from about `samples_per_language` texts of each language.
+def sampled_texts(documents: DataFrame, samples_per_language: int) -> DataFrame | None:
+    """`lang` and `text` of about so many texts of each language; none if no row has both.
 
-    `documents` has `doc_id`, `text` and `lang`; rows without text or language teach nothing.
     The sample is drawn by a hash of `doc_id`, evenly over all rows.
     """
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    if eligible is not None:
-        known = known.where(eligible)
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)))
+        return None
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, samples_per_language / n)])
+    return known.where(chance < share[F.col("lang")]).select(F.col("lang").cast("string"), F.col("text").cast("string"))
+
+
+def fit_languages(
+    documents: DataFrame, eligible: Column | None = None, samples_per_language: int = 2000
+) -> LanguageModel:
+    """Prototypes from about `samples_per_language` texts of each language.
+
+    `documents` has `doc_id`, `text` and `lang`; rows without text or language teach nothing.
+    """
+    sample = sampled_texts(documents if eligible is None else documents.where(eligible), samples_per_language)
+    if sample is None:
+        return LanguageModel([], np.zeros((0, DIMENSIONS)))
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiles, sums = Profiles(), {}
         for batch in batches:
             for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if (profile := profiles.of(text)) is not None:
+                if (profile := profiles.of(text)[0]) is not None:
                     sums[language] = sums.get(language, 0) + profile.astype(np.float64)
         for language, total in sums.items():
             yield pa.RecordBatch.from_pydict(
@@ -125,9 +136,7 @@ def fit_languages(
             )
 
     rows = (
-        known.where(chance < share[F.col("lang")])
-        .select(F.col("lang").cast("string"), F.col("text").cast("string"))
-        .mapInArrow(bundled, "lang string, place long, total double")
+        sample.mapInArrow(bundled, "lang string, place long, total double")
         .groupBy("lang", "place")
         .agg(F.sum("total").alias("total"))
         .collect()
@@ -150,7 +159,7 @@ def identify_languages(
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, scores = zip(*model.predictions(batch.column(1).to_pylist())) if len(batch) else ((), ())
+            languages, scores, _ = zip(*model.predictions(batch.column(1).to_pylist())) if len(batch) else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                 ["id", "lang_pred", "score"],
@@ -173,18 +182,53 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_known_languages(documents: DataFrame, least_score: float = 0.1, judged_from: int = 200) -> DataFrame:
+def size_class(n_trigrams: int) -> int:
+    """Two classes for each doubling of the number of different trigrams."""
+    return int(2 * np.log2(max(1, n_trigrams)))
+
+
+def least_cosines(documents: DataFrame, model: LanguageModel, samples_per_language: int = 10_000) -> dict[str, np.ndarray]:
+    """For each language, the lowest cosine that its texts of each size class have.
+
+    More trigrams give a higher cosine, so texts of larger classes count too. Classes without a
+    text take the limit of the next smaller one, or 0.
+    """
+    limits = {language: np.zeros(size_class(LETTERS**3) + 1) for language in model.languages}
+    if (sample := sampled_texts(documents, samples_per_language)) is None:
+        return limits
+
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple[str, int], float] = {}
+        for batch in batches:
+            for language, score, n_trigrams in model.predictions(batch.column(1).to_pylist()):
+                key = language, size_class(n_trigrams)
+                found[key] = min(score, found.get(key, 1.0))
+        rows = [{"lang": language, "size": size, "score": score} for (language, size), score in found.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema({"lang": pa.string(), "size": pa.int64(), "score": pa.float64()}))
+
+    lows = sample.mapInArrow(lowest, "lang string, size long, score double").groupBy("lang", "size").agg(F.min("score"))
+    least = dict.fromkeys(limits, 1.0)
+    for language, size, score in sorted(lows.where(F.col("lang") != UNDETERMINED).collect(), key=lambda row: -row["size"]):
+        least[language] = min(least[language], score)
+        unset = limits[language][size:] == 0
+        limits[language][size:][unset] = least[language]
+    return limits
+
+
+def keep_known_languages(documents: DataFrame) -> DataFrame:
     """Documents in a language that the table's own `lang` values teach.
 
-    Rejects texts without a letter, and texts of `judged_from` characters or more that resemble no
-    language's prototype. Shorter ones have too few trigrams for a high cosine in any language.
+    Rejects texts without a letter, and texts that resemble their nearest language less than any
+    sampled text of the same size does. Few different trigrams give a low cosine in any language,
+    so texts are only compared with those that have about as many.
     """
     model = fit_languages(documents)
+    limits = least_cosines(documents, model)
 
     def known(texts: list[str | None]) -> list[bool]:
         return [
-            language != UNDETERMINED and (score >= least_score or len(text) < judged_from)
-            for text, (language, score) in zip(texts, model.predictions(texts))
+            language != UNDETERMINED and score >= limits[language][size_class(n_trigrams)] - 1e-6
+            for language, score, n_trigrams in model.predictions(texts)
         ]
 
     return kept_rows(documents, "text", known)
