@@ -109,7 +109,7 @@ def render(turns: list[tuple[str, str]]) -> str:
 def fit_roles(transcripts: DataFrame) -> RoleModel:
     """Count states and signs over all transcripts with `text` and `states`, one for each line.
 
-    Transcripts whose states are missing or don't match their lines teach nothing.
+    Transcripts whose states are missing or don't match their lines teach nothing, nor do lines with a null state.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +117,12 @@ def fit_roles(transcripts: DataFrame) -> RoleModel:
         for batch in batches:
             for text, states in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 lines = (text or "").split("\n")
-                if states and len(states) == len(lines) and None not in states:
-                    np.add.at(steps, ([STATES, *states[:-1]], states), 1)
-                    np.add.at(seen, (states, signs(lines)), 1)
+                if states and len(states) == len(lines):
+                    after = np.array([-1 if state is None else state for state in states])
+                    before, known = np.array([STATES, *after[:-1]]), after >= 0
+                    both = known & (before >= 0)
+                    np.add.at(steps, (before[both], after[both]), 1)
+                    np.add.at(seen, (after[known], signs(lines)[known]), 1)
         for kind, table in (("step", steps), ("sign", seen)):
             a, b = np.nonzero(table)
             yield pa.RecordBatch.from_pydict({"kind": [kind] * len(a), "a": a, "b": b, "n": table[a, b]})
