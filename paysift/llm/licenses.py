@@ -3,7 +3,8 @@
 Every pair of neighbouring words is joined to the places where it stands in license texts. A place
 in the document less the place in the text is a diagonal: words that follow each other like in
 the license vote for the same one. Neighbouring diagonals are merged, so that a notice with a few
-words added or left out stays whole. Only DataFrame functions are used.
+words added or left out stays whole; those with all of a text's pairs are places of their own. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -80,14 +81,15 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
         .where("pair = license_pair")
         .groupBy("row", "id", "label", "n_pairs", "exact", (F.col("place") - F.col("license_place")).alias("diagonal"))
         .agg(F.count("*").alias("votes"), F.min("place").alias("first_word"), (F.max("place") + 1).alias("last_word"))
-        .where("votes = n_pairs or (not exact and votes > 1)")
+        .withColumn("whole", F.expr("votes = n_pairs"))
+        .where("whole or (not exact and votes > 1)")
     )
-    along = Window.partitionBy("row", "label").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > NEAR_DIAGONALS)
+    along = Window.partitionBy("row", "label", "whole").orderBy("diagonal")
+    apart = F.col("whole") | (F.col("diagonal") - F.lag("diagonal").over(along) > NEAR_DIAGONALS)
     places = (
         votes.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("place", F.sum("starts").over(along))
-        .groupBy("row", "id", "label", "n_pairs", "exact", "place")
+        .groupBy("row", "id", "label", "n_pairs", "exact", "whole", "place")
         .agg(F.sum("votes").alias("votes"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
         .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("n_pairs")))
         .where((F.col("share") >= LEAST_SHARE) & (F.col("last_word") - F.col("first_word") <= 2 * F.col("n_pairs")))

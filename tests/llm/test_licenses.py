@@ -50,3 +50,14 @@ def test_licenses_that_differ_in_one_word(spark):
     documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r["id"]: {p["label"] for p in r["found"]} for r in find_licenses(documents).collect()}
     assert found == {1: {"cc-by", "cc-by-nc"}, 2: {"cc-by", "cc-by-sa"}, 3: {"cc-by"}, 4: {"gpl"}}
+
+
+def test_whole_notices_close_together_stay_apart(spark):
+    texts = {1: "CC BY-NC, CC BY-NC-ND", 2: "CC BY-SA / CC BY-SA", 3: "CC BY-SA or CC BY-NC or CC BY-SA"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["id"]: sorted((p["label"], p["first_word"]) for p in r["found"] if not p["exact"]) for r in find_licenses(documents).collect()}
+    assert found == {
+        1: [("cc-by-nc", 0), ("cc-by-nc", 3)],
+        2: [("cc-by-sa", 0), ("cc-by-sa", 3)],
+        3: [("cc-by-nc", 4), ("cc-by-sa", 0), ("cc-by-sa", 8)],
+    }
