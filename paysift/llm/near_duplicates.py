@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its four-word shingles. Documents with equal sets form a class, and one
+A document is the set of its shingles, runs of a few words. Documents with equal sets form a class, and one
 of each class goes on. Bands of its minima put it in buckets with likely neighbours; the low
 bits of the minima, packed into bit planes, then give an estimate of the similarity that is
 corrected for chance agreement. Only members with a likely neighbour get their texts back, and
@@ -25,7 +25,6 @@ from paysift.functions.shared import shared_folder
 from paysift.llm.rows import table, texts_of
 from paysift.llm.words import MULTIPLIER, SPACED, WordHasher, mixed, normalised, shingles
 
-SHINGLE_WORDS = 4
 #: Minima of a signature and the low bits kept of each.
 MINIMA, BITS = 256, 4
 #: 28 bands of 5 minima miss a pair of similarity 0.8 with a chance of 0.000015.
@@ -66,7 +65,7 @@ class Signer:
         return keys.view(np.int64)
 
 
-def signatures(texts: DataFrame) -> DataFrame:
+def signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Set size, a 128-bit hash of the set, bit planes and bands of each text; no words, no hash."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +73,7 @@ def signatures(texts: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch.column(1).to_pylist():
-                found = shingles(hasher.of(normalised(text, SPACED)), SHINGLE_WORDS)
+                found = shingles(hasher.of(normalised(text, SPACED)), shingle_words)
                 if len(found):
                     minima = signer.minima(found)
                     rows.append((len(found), xxhash.xxh3_128_digest(found), signer.planes(minima), signer.bands(minima)))
@@ -168,11 +167,11 @@ def members_with_neighbours(group: pa.Table) -> Iterator[tuple]:
     return ((bucket, low, high, i) for i in ids[np.unique(pairs)].tolist())
 
 
-def confirmed_links(hasher: WordHasher, signer: Signer) -> Callable[[pa.Table], Iterator[tuple]]:
+def confirmed_links(hasher: WordHasher, signer: Signer, shingle_words: int) -> Callable[[pa.Table], Iterator[tuple]]:
     """Links between a group's members by the full sets of their texts."""
 
     def confirmed(group: pa.Table) -> Iterator[tuple]:
-        sets = [shingles(hasher.of(normalised(t, SPACED)), SHINGLE_WORDS) for t in group.column("text").to_pylist()]
+        sets = [shingles(hasher.of(normalised(t, SPACED)), shingle_words) for t in group.column("text").to_pylist()]
         minima = [signer.minima(found) for found in sets]
         planes, bands = (np.stack([make(m) for m in minima]) for make in (signer.planes, signer.bands))
         return links(group.column("id").to_pylist(), sets, likely_pairs(group.column("bucket")[0].as_py(), planes, bands))
@@ -180,7 +179,7 @@ def confirmed_links(hasher: WordHasher, signer: Signer) -> Callable[[pa.Table],
     return confirmed
 
 
-def near_links(texts: DataFrame, signed: DataFrame) -> DataFrame:
+def near_links(texts: DataFrame, signed: DataFrame, shingle_words: int) -> DataFrame:
     """Links `a`, `b` that connect all that similar pairs connect, for texts with different sets."""
     keyed = signed.select("id", F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -196,24 +195,26 @@ def near_links(texts: DataFrame, signed: DataFrame) -> DataFrame:
     likely = by_group(dealt, members_with_neighbours, "bucket long, low long, high long, id long").checkpoint()
     return by_group(
         likely.join(texts, "id").select("bucket", "low", "high", "id", "text"),
-        confirmed_links(WordHasher(), Signer()),
+        confirmed_links(WordHasher(), Signer(), shingle_words),
         "a long, b long",
     )
 
 
-def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4
+) -> DataFrame:
     """Per row: `id`, `n_shingles`, `component`, the smallest id it is linked with directly or
     through others, and `kept`, true for that smallest one.
 
     Ids are whole numbers. Rows with the same id count as one document. Null, empty and blank
-    texts have no shingles and are linked with nothing; texts of one to three words have one.
+    texts have no shingles and are linked with nothing; texts with fewer words than a shingle have one.
     """
     texts = texts_of(documents, id_column, text_column).withColumn("id", F.col("id").cast("long"))
     shared_folder(documents.sparkSession)
-    signed = signatures(texts).checkpoint()
+    signed = signatures(texts, shingle_words).checkpoint()
     classes = signed.where("shingle_set is not null").groupBy("shingle_set").agg(F.min("id").alias("class")).checkpoint()
     first = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
-    components = connected_components(near_links(texts, first))
+    components = connected_components(near_links(texts, first, shingle_words))
 
     joined = classes.join(components.toDF("class", "component"), "class", "left").select(
         "shingle_set", F.coalesce("component", "class").alias("component")
@@ -225,12 +226,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to, and the one to keep of each."""
-    return near_duplicates(table(spark, folder, "documents")).select(
+    return near_duplicates(table(spark, folder, "documents"), shingle_words=4).select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept"
     )
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Documents without those that are near copies of one with a smaller id in their group."""
-    copies = near_duplicates(documents).where("not kept").select(F.col("id").alias("doc_id")).distinct()
+    copies = near_duplicates(documents, shingle_words=shingle_words).where("not kept").select(F.col("id").alias("doc_id")).distinct()
     return documents.join(copies, "doc_id", "left_anti").select(documents.columns)

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 
+import corpus_pipeline
 from paysift.llm import near_duplicates as module
 from paysift.llm.near_duplicates import document_duplicates, keep_one_of_each, near_duplicates
 
@@ -78,3 +79,12 @@ def test_estimate_is_close_to_the_similarity():
         one, other = (signer.planes(signer.minima(x)) for x in (values[:2000], values[own : 2000 + own]))
         differing = np.bitwise_or.reduce((one ^ other).view(np.uint64).reshape(module.BITS, -1), axis=0)
         assert abs(module.agreement(int(np.bitwise_count(differing).sum())) - similarity) < 0.12
+
+
+def test_longer_shingles_ask_for_closer_copies(spark):
+    """One word in 40 differs: a similarity of 0.82 by four words and 0.78 by five."""
+    words = [f"w{i}" for i in range(400)]
+    changed = [f"x{i}" if i % 40 == 20 else word for i, word in enumerate(words)]
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [near_duplicates(documents, shingle_words=n).where("kept").count() for n in (4, 5)] == [1, 2]
+    assert corpus_pipeline.near_duplicates(spark, documents, "").count() == 2
