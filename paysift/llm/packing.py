@@ -131,14 +131,21 @@ def pack_documents(
     text_column: str = "text",
     max_tokens: int = 2048,
     max_segments: int = 128,
+    answer_column: str | None = None,
+    max_loss: int | None = None,
 ) -> DataFrame:
     """Per piece: `id` of its document, `start` there, `length`, its `token_ids` (little-endian
     32-bit integers), `doc_tokens` of the whole document, and its `sequence_id` and `offset`.
 
     A document is its text's ids and an end id, all of them loss-bearing; null texts are empty.
+    With an `answer_column`, its ids follow the text's, and only they and the end id bear loss.
+    A sequence has at most `max_loss` loss-bearing tokens.
     Repeated rows are packed each on their own. Partitions are packed apart from each other.
     """
     texts = texts_of(documents, id_column, text_column)
+    if answer_column:
+        answer = F.col(answer_column).cast("string").alias("answer")
+        texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), answer)
     id_type = texts.schema["id"].dataType
     arrow_id = to_arrow_type(id_type)
 
@@ -147,9 +154,10 @@ def pack_documents(
 
         def pieces() -> Iterator[Piece]:
             for batch in batches:
-                for example, text in zip(batch.column(0), batch.column(1).to_pylist()):
-                    ids = np.append(encoder.of(text), np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                    yield Piece(example.as_py(), 0, ids, len(ids), len(ids))
+                for example, *texts in zip(batch.column(0), *(column.to_pylist() for column in batch.columns[1:])):
+                    parts = [encoder.of(text) for text in texts]
+                    ids = np.concatenate([*parts, [END_OF_DOCUMENT]]).astype("<u4")
+                    yield Piece(example.as_py(), 0, ids, len(parts[-1]) + 1 if answer_column else len(ids), len(ids))
 
         rows: list[tuple] = []
 
@@ -159,7 +167,7 @@ def pack_documents(
             names = ["id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-        for sequence, members in enumerate(Packer(max_tokens, max_segments).pack(pieces()), sequence):
+        for sequence, members in enumerate(Packer(max_tokens, max_segments, max_loss).pack(pieces()), sequence):
             offset = 0
             for p in members:
                 rows.append((p.example, p.start, len(p.ids), p.ids.tobytes(), p.tokens, sequence, offset))

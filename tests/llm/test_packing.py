@@ -77,3 +77,21 @@ def test_all_limits_hold_at_once():
             tokens[p.example] += len(p.ids)
             loss[p.example] += p.loss
     assert [(tokens[i], loss[i]) for i in range(len(sizes))] == sizes
+
+
+def test_answers_are_limited_in_spark(spark):
+    """The prompts and answers are made up for the test."""
+    from paysift.llm.packing import pack_documents
+    from paysift.llm.tokens import TokenIds, default_ranks_file
+
+    ranks = default_ranks_file()
+    rows = [(i, "Say it again. " * (i % 7), "Yes, of course. " * (i % 5 + 1)) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, answer string")
+    encoder, loss, total = TokenIds(ranks), {}, 0
+    answers = {i: len(encoder.of(answer)) + 1 for i, _, answer in rows}
+    for r in pack_documents(documents, ranks, max_tokens=256, answer_column="answer", max_loss=64).collect():
+        first = max(r["start"], r["doc_tokens"] - answers[r["id"]])
+        loss[r["sequence_id"]] = loss.get(r["sequence_id"], 0) + max(0, r["start"] + r["length"] - first)
+        total += r["length"]
+    assert max(loss.values()) <= 64 and sum(loss.values()) == sum(answers.values())
+    assert total == sum(len(encoder.of(text)) + answers[i] for i, text, _ in rows)
