@@ -1,34 +1,35 @@
 """Token ids of a corpus whose texts share passages, and texts from token ids.
 
 Texts are cut where a rolling hash of the last 32 bytes says so, which gives a shared passage the
-same chunks wherever it stands. Every different chunk is encoded once. The ids of joined chunks are
-wrong where a join parts a word, so the text around each join is encoded again, until it meets a
-place on either side where its ids and the chunk's must agree.
-
-Documents travel in bundles: a bundle names each of its chunks once, however often it holds it. A
-chunk that most documents hold thus is one small row a bundle, and no task holds more than a bundle.
+same chunks wherever it stands. Chunks that make up a fair share of the corpus are encoded once and
+sent to all tasks; there can only be so many. A task encodes each other chunk once, as sending it on
+costs more than that. The ids of joined chunks are wrong where a join parts a word, so the text
+around each join is encoded again, until it meets a place on either side where its ids and the
+chunk's must agree.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
+from paysift.functions.shared import shared_folder
 from paysift.llm.rows import table, texts_of
 from paysift.llm.tokens import TokenIds, default_ranks_file
 
 #: Bytes in a chunk: at least, on average beyond that, and at most.
 SHORTEST, AVERAGE, LONGEST = 128, 512, 4096
-#: Bytes of text in a bundle of documents.
-BUNDLE = 8 << 20
-DIGEST = 16
+#: Chunks with at least this share of all chunks, and more than one place, are encoded once for all tasks.
+COMMON_SHARE = 1 / 20_000
+#: Other chunks whose ids a task keeps at hand.
+AT_HAND = 1 << 15
 
 SIGNS = np.random.default_rng(32).integers(0, 2**32, 256, np.uint32)
 
@@ -59,6 +60,14 @@ def chunk_ends(text: bytes) -> list[int]:
     return ends
 
 
+def chunks_of(text: str | None) -> list[bytes]:
+    data, start, out = (text or "").encode(), 0, []
+    for end in chunk_ends(data) if data else ():
+        out.append(data[start:end])
+        start = end
+    return out
+
+
 class Joiner:
     """Puts the ids of a text's chunks together."""
 
@@ -66,18 +75,16 @@ class Joiner:
         self.encoder = encoder
         self.lengths = np.array([len(token) for token in encoder.tokens])
 
-    def ids(self, parts: list[np.ndarray]) -> np.ndarray:
+    def ids(self, chunks: list[bytes], parts: list[np.ndarray]) -> np.ndarray:
         """The ids that the whole text has, from those that its chunks have on their own."""
         ids = np.concatenate(parts) if parts else np.empty(0, np.uint32)
         if len(parts) < 2:
             return ids
-        text = text_bytes(self.encoder, ids)
-        ends = np.cumsum(self.lengths[ids])
-        starts = ends - self.lengths[ids]
+        text = b"".join(chunks)
         data = np.frombuffer(text, np.uint8)
         sure = np.flatnonzero((data[:-1] == 0x20) & OPENING[data[1:]])
         stretches: list[list[int]] = []
-        for join in ends[np.cumsum([len(part) for part in parts[:-1]]) - 1].tolist():
+        for join in np.cumsum([len(chunk) for chunk in chunks[:-1]]).tolist():
             before, after = np.searchsorted(sure, [join - 1, join])
             start = int(sure[before - 1]) if before else 0
             end = int(sure[after]) if after < len(sure) else len(data)
@@ -85,6 +92,7 @@ class Joiner:
                 stretches[-1][1] = end
             else:
                 stretches.append([start, end])
+        starts = np.cumsum(self.lengths[ids]) - self.lengths[ids]
         out, last = [], 0
         for start, end in stretches:
             first, next_kept = np.searchsorted(starts, [start, end])
@@ -93,8 +101,40 @@ class Joiner:
         return np.concatenate([*out, ids[last:]])
 
 
-def text_bytes(encoder: TokenIds, ids: np.ndarray) -> bytes:
-    return b"".join(map(encoder.tokens.__getitem__, ids.tolist()))
+def digest(chunk: bytes) -> bytes:
+    return blake2b(chunk, digest_size=16).digest()
+
+
+def common_chunks(texts: DataFrame, ranks_file: str) -> dict[bytes, np.ndarray]:
+    """Ids of the chunks that are common in `texts`, by digest. There are at most 1 / COMMON_SHARE."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter(digest(chunk) for text in batch.column(1).to_pylist() for chunk in chunks_of(text))
+            yield pa.RecordBatch.from_pydict(
+                {"digest": pa.array(counts, pa.binary()), "places": pa.array(counts.values(), pa.int64())}
+            )
+
+    counts = texts.mapInArrow(counted, "digest binary, places long").groupBy("digest").agg(F.sum("places").alias("places"))
+    counts = counts.checkpoint()
+    least = max(2, COMMON_SHARE * (counts.agg(F.sum("places")).first()[0] or 0))
+    common = {bytes(row["digest"]) for row in counts.where(F.col("places") >= least).collect()}
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing = set(common)
+        for batch in batches:
+            chunks = {chunk for text in batch.column(1).to_pylist() for chunk in chunks_of(text) if digest(chunk) in missing}
+            missing -= set(map(digest, chunks))
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array(chunks, pa.binary())})
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TokenIds(ranks_file)
+        for batch in batches:
+            ids = [encoder.of(chunk.decode()).tobytes() for chunk in batch.column(0).to_pylist()]
+            yield batch.append_column("ids", pa.array(ids, pa.binary()))
+
+    rows = texts.mapInArrow(found, "chunk binary").distinct().mapInArrow(encoded, "chunk binary, ids binary")
+    return {digest(bytes(row["chunk"])): np.frombuffer(bytes(row["ids"]), np.uint32) for row in rows.collect()} if common else {}
 
 
 def encode_texts(
@@ -104,83 +144,31 @@ def encode_texts(
 
     Null and empty texts have none. Repeated rows each get a result; other columns are ignored.
     """
+    shared_folder(documents.sparkSession)
     texts = texts_of(documents, id_column, text_column)
-    id_type = texts.schema["id"].dataType
-    schema = pa.schema(
-        {"bundle": pa.int64(), "digest": pa.binary(), "chunk": pa.binary(), "recipe": pa.binary(), "id": to_arrow_type(id_type)}
-    )
-    columns = f"bundle long, digest binary, chunk binary, recipe binary, id {id_type.simpleString()}"
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each different chunk of a bundle, and one for each document with its chunks' digests."""
-        bundle, size, seen = TaskContext.get().partitionId() << 32, 0, set()
-        for batch in batches:
-            rows = []
-            for place, (row_id, text) in enumerate(zip(batch.column(0), batch.column(1).to_pylist())):
-                data, digests, last = (text or "").encode(), [], 0
-                if size and size + len(data) > BUNDLE:
-                    bundle, size, seen = bundle + 1, 0, set()
-                size += len(data)
-                for end in chunk_ends(data) if data else ():
-                    digest = hashlib.blake2b(data[last:end], digest_size=DIGEST).digest()
-                    if digest not in seen:
-                        seen.add(digest)
-                        rows.append((bundle, digest, data[last:end], None, None))
-                    digests.append(digest)
-                    last = end
-                # Documents pass the encoding tasks untouched, evenly spread.
-                spread = hashlib.blake2b(f"{bundle} {size} {place}".encode(), digest_size=DIGEST).digest()
-                rows.append((bundle, spread, None, b"".join(digests), row_id.as_py()))
-            yield table_of(rows, schema)
+    common = common_chunks(texts, ranks_file)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Chunks become their ids. Equal ones follow each other and are encoded once."""
-        encoder, known, ids = TokenIds(ranks_file), None, b""
-        width = np.min_scalar_type(len(encoder.tokens))
+        encoder = TokenIds(ranks_file)
+        joiner = Joiner(encoder)
+
+        @lru_cache(AT_HAND)
+        def chunk_ids(chunk: bytes) -> np.ndarray:
+            known = common.get(digest(chunk))
+            return encoder.of(chunk.decode()) if known is None else known
+
         for batch in batches:
             out = []
-            for digest, chunk in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                if chunk is not None and digest != known:
-                    known, ids = digest, encoder.of(chunk.decode()).astype(width).tobytes()
-                out.append(None if chunk is None else ids)
-            yield batch.set_column(2, "chunk", pa.array(out, pa.binary()))
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Documents from their bundle's chunks, which come first."""
-        joiner, current, chunks = Joiner(TokenIds(ranks_file)), None, {}
-        width = np.min_scalar_type(len(joiner.encoder.tokens))
-        names, types = ["id", "ids"], [schema.field("id").type, pa.binary()]
-        for batch in batches:
-            found, size = [], 0
-            for bundle, digest, chunk, recipe, row_id in zip(*(column.to_pylist() for column in batch.columns)):
-                if bundle != current:
-                    current, chunks = bundle, {}
-                if recipe is None:
-                    chunks[digest] = chunk
-                    continue
-                parts = [chunks[recipe[i : i + DIGEST]] for i in range(0, len(recipe), DIGEST)]
-                ids = joiner.ids([np.frombuffer(part, width) for part in parts]).astype("<u4").tobytes()
-                found.append((row_id, ids))
-                size += len(ids)
-                if size > BUNDLE:
-                    yield table_of(found, pa.schema(zip(names, types)))
-                    found, size = [], 0
-            yield table_of(found, pa.schema(zip(names, types)))
-
-    return (
-        texts.mapInArrow(cut, columns)
-        .repartition("digest")
-        .sortWithinPartitions("digest")
-        .mapInArrow(encoded, columns)
-        .repartition("bundle")
-        .sortWithinPartitions("bundle", F.col("recipe").isNotNull())
-        .mapInArrow(joined, f"id {id_type.simpleString()}, ids binary")
-    )
+            for text in batch.column(1).to_pylist():
+                chunks = chunks_of(text)
+                out.append(joiner.ids(chunks, [chunk_ids(chunk) for chunk in chunks]).astype("<u4").tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["id", "ids"])
 
+    return texts.mapInArrow(encoded, f"id {texts.schema['id'].dataType.simpleString()}, ids binary")
 
-def table_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [()] * len(schema)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+
+def text_bytes(encoder: TokenIds, ids: np.ndarray) -> bytes:
+    return b"".join(map(encoder.tokens.__getitem__, ids.tolist()))
 
 
 def decode_texts(encoded: DataFrame, ranks_file: str) -> DataFrame:

@@ -25,8 +25,8 @@ def test_joined_chunks_have_the_ids_of_the_whole_text(tokenizer):
     for _ in range(3000):
         text = "".join(rng.choice(SIGNS, rng.integers(2, 40)))
         cuts = sorted({0, len(text), *rng.integers(0, len(text), rng.integers(0, 6)).tolist()})
-        parts = [encoder.of(text[a:b]) for a, b in zip(cuts, cuts[1:])]
-        assert joiner.ids(parts).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, (text, cuts)
+        chunks = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+        assert joiner.ids([chunk.encode() for chunk in chunks], [encoder.of(chunk) for chunk in chunks]).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, (text, cuts)
 
 
 def test_chunks_follow_the_content():
@@ -42,8 +42,17 @@ def test_chunks_follow_the_content():
     assert len(set(chunks[0]) & set(chunks[1])) >= len(chunks[0]) - 2
 
 
-def test_rows_round_trip(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(shared_chunks, "BUNDLE", 20_000)
+def test_common_chunks_are_those_that_repeat(spark, monkeypatch):
+    passage = " ".join(map(str, range(2000)))
+    rows = spark.createDataFrame([(1, passage), (2, f"Before. {passage}"), (3, "Alone"), (4, None)], "id long, text string")
+    first, second = (set(shared_chunks.chunks_of(text)) for text in (passage, f"Before. {passage}"))
+    found = shared_chunks.common_chunks(rows, default_ranks_file())
+    assert found.keys() == set(map(shared_chunks.digest, first & second)) != set()
+    monkeypatch.setattr(shared_chunks, "COMMON_SHARE", 0.5)
+    assert shared_chunks.common_chunks(rows, default_ranks_file()) == {}
+
+
+def test_rows_round_trip(spark, tokenizer):
     shared = " ".join(f"passage{i}" for i in range(500))
     texts = [None, "", " ", "a <|endoftext|> b", "word " * 20_000, "x" * 30_000, " " * 1_200_000 + "y", *[f"{i} {shared} {i}" for i in range(40)], "é" * 5000]
     rows = [(i % 20, text, b"x") for i, text in enumerate(texts)] * 2
