@@ -8,10 +8,12 @@ modules.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.functions.shared import shared_folder
-from paysift.operators import activity, audit, cleaning, graph, history, monitoring, profile, sampling, scoring, sketches
+from paysift.operators import activity, audit, calibration, cleaning, graph, history, monitoring, profile, sampling, scoring, sketches
 from paysift.plans import ledger as ledger_ops
 from paysift.plans import release
 from paysift.sources import listing, text
@@ -333,6 +335,12 @@ def false_block_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.false_block_churn(_payments(spark, data_dir), _scores(spark, data_dir))
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probabilities for each model's newest scores. The calibration goes to a new folder in the shared one."""
+    folder = f"{shared_folder(spark)}/calibration-{uuid.uuid4().hex}"
+    return calibration.calibrated_scores(_payments(spark, data_dir), _scores(spark, data_dir), folder)
+
+
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent spending of the customer and known fraud of the terminal at each cleaned payment."""
     return history.transaction_features(_cleaned(spark, data_dir))

@@ -1,5 +1,6 @@
 """Running totals, overdue verdicts, the development copy and rejects, on small made-up rows."""
 
+import hashlib
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from paysift import catalog
 from paysift.functions.running import percentile_buckets, running_totals
 from paysift.operators.history import transaction_features
-from paysift.plans.publishing import write_development_copy
+from paysift.plans.publishing import with_customer_key, write_development_copy
 from paysift.sources import listing, text
 from paysift.streaming import alarms
 from tests.compare import assert_same
@@ -35,6 +36,13 @@ def test_features_know_only_the_past(spark):
     assert found[4].customer_mean_1d != found[4].customer_mean_1d
 
 
+@pytest.mark.parametrize("huge", [1e30, float("inf")])
+def test_huge_amounts_leave_other_windows_alone(spark, huge):
+    found = {r.tx_id: r for r in transaction_features(payments(spark, (1, 1, huge, 0, 1), (2, 1, 10.0, 0, 9), (3, 1, 20.0, 0, 10))).collect()}
+    assert (found[2].customer_mean_7d, found[3].customer_mean_1d, found[3].customer_mean_7d) == (10.0, 20.0, 15.0)
+    assert found[1].customer_mean_1d == found[3].customer_mean_30d * 3 == pytest.approx(huge)
+
+
 def test_alarms_are_raised_and_withdrawn(spark, work_dir):
     start, schema = datetime(2022, 5, 1), "tx_id long, event string, event_time timestamp"
     source, sink, progress = (f"{work_dir}/{name}" for name in ("in", "out", "progress"))
@@ -66,6 +74,17 @@ def test_development_copy_hides_customers(spark, small_dir, work_dir):
         write_development_copy(given, f"{work_dir}/none", "")
 
 
+def test_plans_do_not_show_the_key(spark, small_dir):
+    """The secret is made up for the test."""
+    rows = with_customer_key(spark.read.parquet(f"{small_dir}/payments.parquet"), "made up")
+    assert rows.first()["customer_key"]
+    key = hashlib.sha256(b"made up").digest()
+    plans = rows._jdf.queryExecution().toString().lower().replace(" ", "")
+    assert "aes" in plans
+    assert not any(part in plans for part in ("madeup", key.hex(), key[:4].hex(), str(list(key[:3]))[1:-1].replace(" ", "")))
+
+
+
 def test_corrected_lines_leave_no_old_rejects(spark, work_dir):
     for line, left in (("1,2", 1), ("1,2021-03-01 10:00:00,5,7,10.50,36000,0,0,0", 0)):
         lines = spark.createDataFrame([("a.txt", 1, line)], "source_file string, line_no long, line string")
