@@ -10,6 +10,7 @@ short ones too, but those in elements that are marked as menus, notices, adverts
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -40,6 +41,22 @@ MARKS = set(
 )
 #: Elements that may hold an article.
 HOLDERS = set("article body div main section table tbody td tr".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that end an open paragraph.
+BLOCKS = HEADINGS | set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form"
+    " header hgroup hr li main menu nav ol p pre section summary table ul".split()
+)
+#: Elements whose end tag may be missing: the neighbours that they end, and what those lie in.
+NEIGHBOURS = {
+    "li": ("li", "ul ol menu dir"),
+    "dt": ("dt dd", "dl"),
+    "dd": ("dt dd", "dl"),
+    "tr": ("tr", "table"),
+    "td": ("td th", "tr table"),
+    "th": ("td th", "tr table"),
+    "option": ("option", "select"),
+}
 
 
 class Mark:
@@ -55,8 +72,15 @@ class Mark:
 class Line(NamedTuple):
     text: str
     tags: int
-    #: Numbers of the open elements that may hold an article, outermost first.
-    holders: tuple[int, ...]
+    #: Number of the innermost element around it that may hold an article; 0 for none.
+    holder: int
+
+
+class Element(NamedTuple):
+    tag: str
+    mark: Mark | None
+    #: Its own number if it may hold an article, else that of the next one around it that may.
+    holder: int
 
 
 class LineReader(HTMLParser):
@@ -64,22 +88,57 @@ class LineReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.read: list[tuple[list[tuple[str, Mark | None]], int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, bool, int, Mark | None]] = []
+        self.read: list[tuple[list[tuple[str, Mark | None]], int, int]] = []
+        self.open: list[Element] = []
+        #: Where in `open` the elements of each name are, and those that aren't part of a line.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
         self.marks: list[Mark] = []
+        #: For each holder, by number: the holder around it, and the last holder inside it.
+        self.around, self.last = [0], [0]
         #: Numbers of article and main elements.
         self.articles: set[int] = set()
         self.words: list[tuple[str, Mark | None]] = []
-        self.tags = self.elements = self.hidden = 0
+        self.tags = self.hidden = 0
 
     def end_line(self) -> None:
         if any(not data.isspace() for data, _ in self.words):
-            self.read.append((self.words, self.tags, tuple(n for _, _, n, _ in self.open if n)))
+            self.read.append((self.words, self.tags, self.open[-1].holder if self.open else 0))
             self.tags = 0
         self.words = []
 
     def mark(self) -> Mark | None:
-        return self.open[-1][3] if self.open else None
+        return self.open[-1].mark if self.open else None
+
+    def latest(self, tags: str) -> int:
+        """Place of the innermost open element with one of the names; -1 for none."""
+        return max(self.places[tag][-1] if self.places[tag] else -1 for tag in tags.split())
+
+    def close_from(self, place: int) -> None:
+        """Close the elements from a place in `open` on."""
+        while len(self.open) > place:
+            element = self.open.pop()
+            self.places[element.tag].pop()
+            if self.blocks and self.blocks[-1] == len(self.open):
+                self.blocks.pop()
+            self.hidden -= element.tag in UNREAD
+            if element.tag in HOLDERS:
+                self.last[element.holder] = len(self.around) - 1
+
+    def marked(self, tag: str, attrs: dict[str, str | None]) -> Mark | None:
+        """The element's mark if it seems to be no part of an article, else that around it.
+
+        Outside of articles, any word in a class may say so, inside only a whole class, id or role.
+        """
+        in_article = self.latest("article main") >= 0
+        sure = tag in OUTSIDE or tag == "header" and not in_article
+        names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).lower().split()
+        if not in_article:
+            names += re.findall(r"[a-z]+", (attrs.get("class") or "").lower())
+        if tag in HEADINGS or not (sure or tag == "form" or "hidden" in attrs or not MARKS.isdisjoint(names)):
+            return self.mark()
+        self.marks.append(Mark(self.mark(), sure))
+        return self.marks[-1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -88,41 +147,51 @@ class LineReader(HTMLParser):
             return
         if tag not in INLINE:
             self.end_line()
+        if tag in BLOCKS and self.places["p"]:
+            self.close_from(self.places["p"][-1])
+        if tag in NEIGHBOURS:
+            neighbours, inside = NEIGHBOURS[tag]
+            if (place := self.latest(neighbours)) > self.latest(inside):
+                self.close_from(place)
         if tag in VOID:
             return
-        mark, unread = self.mark(), tag in UNREAD
         if tag in ("article", "main"):
+            mark = self.mark()
             around = None if self.hidden else mark
             while around and not around.holds_article:
                 around.holds_article, around = True, around.outer
-        elif tag not in ("html", "body"):
-            values = dict(attrs)
-            names = re.findall(r"[a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower())
-            sure = tag in OUTSIDE or tag == "header" and not any(o[0] in ("article", "main") for o in self.open)
-            if sure or tag == "form" or "hidden" in values or not MARKS.isdisjoint(names):
-                mark = Mark(mark, sure)
-                self.marks.append(mark)
-        self.hidden += unread
-        self.elements += 1
-        if tag in ("article", "main"):
-            self.articles.add(self.elements)
-        self.open.append((tag, unread, self.elements if tag in HOLDERS else 0, mark))
+        else:
+            mark = self.mark() if tag in ("html", "body") else self.marked(tag, dict(attrs))
+        self.hidden += tag in UNREAD
+        holder = self.open[-1].holder if self.open else 0
+        if tag in HOLDERS:
+            self.around.append(holder)
+            self.last.append(0)
+            holder = len(self.around) - 1
+            if tag in ("article", "main"):
+                self.articles.add(holder)
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
+        self.open.append(Element(tag, mark, holder))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        if any(o[0] == tag for o in self.open):
-            while True:
-                name, unread, _, _ = self.open.pop()
-                self.hidden -= unread
-                if name == tag:
-                    break
+        # The end of an inline element doesn't end blocks inside it.
+        if (place := self.latest(tag)) >= 0 and not (tag in INLINE and self.blocks and self.blocks[-1] > place):
+            self.close_from(place)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.words.append((data, self.mark()))
 
+    def finish(self) -> None:
+        self.close()
+        self.end_line()
+        self.close_from(0)
+
     def lines(self) -> list[Line]:
         """The page's lines without marked elements, in page order.
 
@@ -144,10 +213,10 @@ class LineReader(HTMLParser):
             mark.dropped = mark.dropped or small or mark.outer is not None and mark.outer.dropped
 
         lines, before = [], 0
-        for words, tags, holders in self.read:
+        for words, tags, holder in self.read:
             before += tags
             if text := " ".join("".join(data for data, mark in words if not (mark and mark.dropped)).split()):
-                lines.append(Line(text, before, holders))
+                lines.append(Line(text, before, holder))
                 before = 0
         return lines
 
@@ -176,21 +245,24 @@ def main_text(html: str | None, most: float = 0.9) -> str:
     """
     reader = LineReader()
     reader.feed(html or "")
-    reader.close()
-    reader.end_line()
+    reader.finish()
     if not (lines := reader.lines()):
         return ""
     content = [line for line, upper in zip(lines, content_lines(lines)) if upper]
-    held: dict[int, int] = {}
+    held = [0] * len(reader.around)
     for line in content:
-        for holder in line.holders:
-            held[holder] = held.get(holder, 0) + len(line.text)
-    total = sum(len(line.text) for line in content)
-    core = max((holder for holder, size in held.items() if size >= most * total), default=None)
-    around = next((line.holders for line in content if core in line.holders), ())
-    whole = max((holder for holder, size in held.items() if size == total), default=None)
-    article = next((holder for holder in around if holder in reader.articles and holder <= core), whole)
-    return " ".join(line.text for line in lines if article is None or article in line.holders)
+        held[line.holder] += len(line.text)
+    for holder in range(len(held) - 1, 0, -1):
+        held[reader.around[holder]] += held[holder]
+    # Number 0 stands for the whole page. Holders with most of the text lie in each other, in order.
+    article = max(holder for holder, size in enumerate(held) if size == held[0])
+    holder = max(holder for holder, size in enumerate(held) if size >= most * held[0])
+    while holder:
+        if holder in reader.articles:
+            article = holder
+        holder = reader.around[holder]
+    end = reader.last[article] if article else len(held)
+    return " ".join(line.text for line in lines if article <= line.holder <= end)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

@@ -1,8 +1,18 @@
+import re
+import time
+from html import unescape
+
 from paysift.llm.html_text import extract_text, main_text, page_texts
 
 LONG = "Some words that make up a paragraph of the story, which goes on for a while and then ends. "
 
 
+def text_without_marks(article):
+    """What a reader sees of an article without adverts or menus in it."""
+    spaced = re.sub(r"<[^>]+>", " ", re.sub(r"</?[abi]\b[^>]*>|(?s:<!--.*?-->)", "", article))
+    return " ".join(unescape(spaced).split())
+
+
 def page(body):
     return f"<html><head><title>No</title><style>p{{}}</style></head><body>{body}</body></html>"
 
@@ -44,6 +54,30 @@ def test_title_lead_and_short_sections_stay():
         assert main_text(page(body)) == whole
 
 
+def test_articles_keep_sections_with_marked_words():
+    """The pages are made up for the test."""
+    story = f"<p>{LONG * 3}</p>"
+    for part, text in (
+        (f"<section id='related-work'><h2>Related work</h2><p>{LONG}</p></section>", f"Related work {LONG}"),
+        ("<h2 id='navigation-at-sea'>Navigation at sea</h2>", "Navigation at sea"),
+        ("<h2 class=notice>Notice</h2>", "Notice"),
+        (f"<p class='notice'>Note<p>{LONG}", LONG),
+        (f"<ul><li class='ad'>Buy<li>{LONG}<ul><li>inner</ul><li>last</ul>", f"{LONG} inner last"),
+        (f"<table><tr><td class=ad>Buy<td>{LONG}<tr><td>last</table>", f"{LONG} last"),
+        (f"<dl><dt>Term<dd class=share>Tweet<dt>{LONG}</dl>", f"Term {LONG}"),
+        (f"<b><div>{LONG}</b>more</div>", f"{LONG}more"),
+        ("<div class='share buttons'>Tweet</div>", ""),
+    ):
+        assert main_text(page(f"<article>{story}{part}{story}</article>")) == " ".join(f"{LONG * 3} {text} {LONG * 3}".split())
+
+
+def test_many_unclosed_tags_take_seconds():
+    started = time.monotonic()
+    for tags in ("<b>x</i>", "<div>x ", "<p><b>", "<li><i>x", "<table><td>x "):
+        assert "x" in main_text(page(tags * 100_000 + "x"))
+    assert time.monotonic() - started < 60
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<p>", "<script>x", "a &lt; b", "<b>a</b>b <p>c")] == ["", "", "", "", "a < b", "ab c"]
     assert main_text(page("<div>" * 3000 + "deep")) == "deep"
@@ -58,7 +92,7 @@ def test_query_covers_every_page(spark, sf_dir, odd_dir):
         for row in rows:
             html = pages[row["page_id"]] or ""
             article = html.partition("<article>")[2].partition("</article>")[0]
-            assert row["text"] == main_text(page(f"<article>{article}</article>"))
+            assert row["text"] == text_without_marks(article)
             assert row["n_chars"] == len(row["text"]) and bool(row["text"]) == bool(html)
 
 
