@@ -187,43 +187,46 @@ def size_class(n_trigrams: int) -> int:
     return int(2 * np.log2(max(1, n_trigrams)))
 
 
+#: Share of the usual cosine that a text in a language has at least. Texts in others stay below a third.
+LEAST_SHARE = 0.4
+
+
 def least_cosines(documents: DataFrame, model: LanguageModel, samples_per_language: int = 10_000) -> dict[str, np.ndarray]:
-    """For each language, the lowest cosine that its texts of each size class have.
+    """For each language, the cosine that a text of each size class must have.
 
-    More trigrams give a higher cosine, so texts of larger classes count too. Classes without a
-    text take the limit of the next smaller one, or 0.
+    It is a share of the median over sampled texts, so a larger sample doesn't shift it. More
+    trigrams give a higher cosine, so a class's median is at most that of any larger class. Classes
+    without a text take the limit of the next smaller one, or 0.
     """
     limits = {language: np.zeros(size_class(LETTERS**3) + 1) for language in model.languages}
     if (sample := sampled_texts(documents, samples_per_language)) is None:
         return limits
 
-    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, int], float] = {}
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for language, score, n_trigrams in model.predictions(batch.column(1).to_pylist()):
-                key = language, size_class(n_trigrams)
-                found[key] = min(score, found.get(key, 1.0))
-        rows = [{"lang": language, "size": size, "score": score} for (language, size), score in found.items()]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema({"lang": pa.string(), "size": pa.int64(), "score": pa.float64()}))
+            found = list(model.predictions(batch.column(1).to_pylist()))
+            rows = [{"lang": language, "size": size_class(n), "score": score} for language, score, n in found]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"lang": pa.string(), "size": pa.int64(), "score": pa.float64()}))
 
-    lows = sample.mapInArrow(lowest, "lang string, size long, score double").groupBy("lang", "size").agg(F.min("score"))
+    medians = sample.mapInArrow(measured, "lang string, size long, score double").groupBy("lang", "size").agg(F.median("score"))
     least = dict.fromkeys(limits, 1.0)
-    for language, size, score in sorted(lows.where(F.col("lang") != UNDETERMINED).collect(), key=lambda row: -row["size"]):
-        least[language] = min(least[language], score)
+    for language, size, score in sorted(medians.where(F.col("lang") != UNDETERMINED).collect(), key=lambda row: -row["size"]):
+        least[language] = min(least[language], LEAST_SHARE * score)
         unset = limits[language][size:] == 0
         limits[language][size:][unset] = least[language]
     return limits
 
 
-def keep_known_languages(documents: DataFrame) -> DataFrame:
+def keep_known_languages(
+    documents: DataFrame, samples_per_language: int = 2000, samples_for_limits: int = 10_000
+) -> DataFrame:
     """Documents in a language that the table's own `lang` values teach.
 
-    Rejects texts without a letter, and texts that resemble their nearest language less than any
-    sampled text of the same size does. Few different trigrams give a low cosine in any language,
-    so texts are only compared with those that have about as many.
+    Rejects texts without a letter, and texts that resemble their nearest language much less than is
+    usual for texts of their size. Few different trigrams give a low cosine in any language.
     """
-    model = fit_languages(documents)
-    limits = least_cosines(documents, model)
+    model = fit_languages(documents, samples_per_language=samples_per_language)
+    limits = least_cosines(documents, model, samples_for_limits)
 
     def known(texts: list[str | None]) -> list[bool]:
         return [
