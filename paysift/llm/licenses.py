@@ -3,7 +3,8 @@
 Every pair of neighbouring words is joined to the places where it stands in license texts. A place
 in the document less the place in the text is a diagonal: words that follow each other like in
 the license vote for the same one. Neighbouring diagonals are merged, so that a notice with a few
-words added or left out stays whole; those with all of a text's pairs are places of their own. Only
+words added or left out stays whole; those with all of a text's pairs are places of their own. What
+counts is how much of the license text a place covers, so repeated words don't add up. Only
 DataFrame functions are used.
 """
 
@@ -22,7 +23,7 @@ PHRASES = {
     "mit": "mit license",
 }
 
-#: Openings of license texts and notices, found even if some words differ. Those of three words must be whole, so
+#: Openings of license texts and notices of at most 64 words, found even if some words differ. Those of three words must be whole, so
 #: that the last one tells them apart.
 NOTICES = {
     "apache-notice": "licensed under the apache license version 2 0 the license you may not use this file except in"
@@ -66,6 +67,11 @@ def license_pairs(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*structs))).withColumn("pair_hash", F.xxhash64("license_pair"))
 
 
+def covered(places: str) -> Column:
+    """The places of a license text as bits of one number."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col(places)))
+
+
 def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: `id`, `n_words` and `found`, an array of the license texts' places.
 
@@ -80,7 +86,12 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
         .join(F.broadcast(license_pairs(documents.sparkSession)), "pair_hash")
         .where("pair = license_pair")
         .groupBy("row", "id", "label", "n_pairs", "exact", (F.col("place") - F.col("license_place")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.min("place").alias("first_word"), (F.max("place") + 1).alias("last_word"))
+        .agg(
+            F.count("*").alias("votes"),
+            covered("license_place").alias("covered"),
+            F.min("place").alias("first_word"),
+            (F.max("place") + 1).alias("last_word"),
+        )
         .withColumn("whole", F.expr("votes = n_pairs"))
         .where("whole or (not exact and votes > 1)")
     )
@@ -90,8 +101,8 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
         votes.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("place", F.sum("starts").over(along))
         .groupBy("row", "id", "label", "n_pairs", "exact", "whole", "place")
-        .agg(F.sum("votes").alias("votes"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("n_pairs")))
+        .agg(F.bit_or("covered").alias("covered"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
+        .withColumn("share", F.bit_count("covered") / F.col("n_pairs"))
         .where((F.col("share") >= LEAST_SHARE) & (F.col("last_word") - F.col("first_word") <= 2 * F.col("n_pairs")))
     )
     place = F.struct("label", "first_word", "last_word", "share", "exact")

@@ -61,3 +61,12 @@ def test_whole_notices_close_together_stay_apart(spark):
         2: [("cc-by-sa", 0), ("cc-by-sa", 3)],
         3: [("cc-by-nc", 4), ("cc-by-sa", 0), ("cc-by-sa", 8)],
     }
+
+
+def test_repeated_parts_of_a_notice_are_no_notice(spark):
+    mpl = NOTICES["mpl"].split()
+    texts = {1: "the license you may " * 4, 2: " ".join(mpl[:3] * 8), 3: " ".join(mpl[:9] + ["also"] + mpl[9:]), 4: " ".join(mpl[6:] + mpl[:6])}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["id"]: [p["label"] for p in r["found"]] for r in find_licenses(documents).collect()}
+    assert found == {1: [], 2: [], 3: ["mpl"], 4: []}
+    assert max(len(text.split()) for text in NOTICES.values()) <= 64

@@ -18,7 +18,8 @@ def tokenizer() -> Tokenizer:
 
 def test_ids_are_those_of_the_json_vocabulary():
     ids, expected = TokenIds(default_ranks_file()), tokenizer()
-    for text in ODD_TEXTS:
+    long = " \n" * 60_000
+    for text in [*ODD_TEXTS, f"a{long}b", f"{long}<|endoftext|>{long}", f"{long}x" * 2]:
         assert ids.of(text).tolist() == expected.encode(text, add_special_tokens=False).ids
     assert len(ids.of(None)) == 0
 
@@ -45,7 +46,7 @@ def check_packing(rows, texts, most_tokens=2048, most_segments=128):
 
 
 def test_documents_round_trip(spark):
-    texts = {i: text for i, text in enumerate([*ODD_TEXTS, None, "word " * 9000, *["one two"] * 300])}
+    texts = {i: text for i, text in enumerate([*ODD_TEXTS, None, " " * 2_000_000 + "y", "word " * 9000, *["one two"] * 300])}
     rows = spark.createDataFrame(
         [(i, text, "x") for i, text in texts.items()], "doc_id long, text string, sequence_id string"
     )
