@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.functions.shared import shared_folder
-from paysift.operators import activity, audit, calibration, cleaning, graph, history, monitoring, profile, sampling, scoring, sketches
+from paysift.operators import activity, audit, calibration, cleaning, graph, history, intervals, monitoring, profile
+from paysift.operators import risk, sampling, scoring, sketches
 from paysift.plans import ledger as ledger_ops
-from paysift.plans import release
+from paysift.plans import batch_sketches, release
 from paysift.sources import listing, text
 from paysift.schema import SOURCE_FILE
 from paysift.sources.tables import read_table
@@ -341,6 +342,11 @@ def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.calibrated_scores(_payments(spark, data_dir), _scores(spark, data_dir), folder)
 
 
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F-beta and missed loss of each model with their 95 % intervals."""
+    return intervals.metric_intervals(_payments(spark, data_dir), _scores(spark, data_dir))
+
+
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent spending of the customer and known fraud of the terminal at each cleaned payment."""
     return history.transaction_features(_cleaned(spark, data_dir))
@@ -392,6 +398,18 @@ def approx_top_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_top_terminals(_cleaned(spark, data_dir))
 
 
+def stored_batch_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, customers, terminals and amounts of every period, from summaries stored in the shared folder."""
+    folder = f"{shared_folder(spark)}/batch-sketches-{uuid.uuid4().hex}"
+    batch_sketches.store_sketches(_cleaned(spark, data_dir), folder)
+    return batch_sketches.period_summaries(spark, folder)
+
+
+def terminal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals by how close they are to known fraud in the graph of payments."""
+    return risk.terminal_risk(_cleaned(spark, data_dir))
+
+
 def customer_terminal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped by shared terminals: connected components."""
     return graph.customer_terminal_components(_cleaned(spark, data_dir))
