@@ -49,13 +49,13 @@ BLOCKS = HEADINGS | set(
 )
 #: Elements whose end tag may be missing: the neighbours that they end, and what those lie in.
 NEIGHBOURS = {
-    "li": ("li", "ul ol menu dir"),
-    "dt": ("dt dd", "dl"),
-    "dd": ("dt dd", "dl"),
-    "tr": ("tr", "table"),
-    "td": ("td th", "tr table"),
-    "th": ("td th", "tr table"),
-    "option": ("option", "select"),
+    "li": (("li",), ("ul", "ol", "menu", "dir")),
+    "dt": (("dt", "dd"), ("dl",)),
+    "dd": (("dt", "dd"), ("dl",)),
+    "tr": (("tr",), ("table",)),
+    "td": (("td", "th"), ("tr", "table")),
+    "th": (("td", "th"), ("tr", "table")),
+    "option": (("option",), ("select",)),
 }
 
 
@@ -110,9 +110,9 @@ class LineReader(HTMLParser):
     def mark(self) -> Mark | None:
         return self.open[-1].mark if self.open else None
 
-    def latest(self, tags: str) -> int:
+    def latest(self, tags: tuple[str, ...]) -> int:
         """Place of the innermost open element with one of the names; -1 for none."""
-        return max(self.places[tag][-1] if self.places[tag] else -1 for tag in tags.split())
+        return max(self.places[tag][-1] if self.places[tag] else -1 for tag in tags)
 
     def close_from(self, place: int) -> None:
         """Close the elements from a place in `open` on."""
@@ -130,11 +130,13 @@ class LineReader(HTMLParser):
 
         Outside of articles, any word in a class may say so, inside only a whole class, id or role.
         """
-        in_article = self.latest("article main") >= 0
+        in_article = self.places["article"] or self.places["main"]
         sure = tag in OUTSIDE or tag == "header" and not in_article
-        names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).lower().split()
-        if not in_article:
-            names += re.findall(r"[a-z]+", (attrs.get("class") or "").lower())
+        names: list[str] = []
+        if attrs:
+            names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).lower().split()
+            if not in_article:
+                names += re.findall(r"[a-z]+", (attrs.get("class") or "").lower())
         if tag in HEADINGS or not (sure or tag == "form" or "hidden" in attrs or not MARKS.isdisjoint(names)):
             return self.mark()
         self.marks.append(Mark(self.mark(), sure))
@@ -179,9 +181,10 @@ class LineReader(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        # The end of an inline element doesn't end blocks inside it.
-        if (place := self.latest(tag)) >= 0 and not (tag in INLINE and self.blocks and self.blocks[-1] > place):
-            self.close_from(place)
+        if places := self.places[tag]:
+            # The end of an inline element doesn't end blocks inside it.
+            if tag not in INLINE or not self.blocks or self.blocks[-1] < places[-1]:
+                self.close_from(places[-1])
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:

@@ -27,3 +27,10 @@ def kept_rows(rows: DataFrame, text_column: str, keep: Callable[[Iterable[str |
             yield batch.filter(pa.array(keep(batch.column(text_column).to_pylist()), pa.bool_()))
 
     return rows.mapInArrow(chosen, rows.schema)
+
+
+def few_rows(batches: Iterable[pa.RecordBatch], most: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that results needn't be held for a whole one."""
+    for batch in batches:
+        for start in range(0, len(batch), most):
+            yield batch.slice(start, most)

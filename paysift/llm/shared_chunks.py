@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions.shared import shared_folder
-from paysift.llm.rows import table, texts_of
+from paysift.llm.rows import few_rows, table, texts_of
 from paysift.llm.tokens import TokenIds, default_ranks_file
 
 #: Bytes in a chunk: at least, on average beyond that, and at most.
@@ -157,7 +157,7 @@ def encode_texts(
             known = common.get(digest(chunk))
             return encoder.of(chunk.decode()) if known is None else known
 
-        for batch in batches:
+        for batch in few_rows(batches):
             out = []
             for text in batch.column(1).to_pylist():
                 chunks = chunks_of(text)
@@ -178,7 +178,7 @@ def decode_texts(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenIds(ranks_file)
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = []
             for data in batch.column("ids").to_pylist():
                 ids = np.frombuffer(data or b"", "<u4")
