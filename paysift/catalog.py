@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.functions.shared import shared_folder
 from paysift.operators import activity, audit, calibration, cleaning, graph, history, intervals, monitoring, profile
-from paysift.operators import risk, sampling, scoring, sketches
+from paysift.operators import risk, sampling, scoring, shifts, sketches
 from paysift.plans import ledger as ledger_ops
 from paysift.plans import batch_sketches, release
 from paysift.sources import listing, text
@@ -410,6 +410,11 @@ def terminal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.terminal_risk(_cleaned(spark, data_dir))
 
 
+def fraud_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a terminal's fraud rate changes level."""
+    return shifts.fraud_rate_shifts(_cleaned(spark, data_dir))
+
+
 def customer_terminal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped by shared terminals: connected components."""
     return graph.customer_terminal_components(_cleaned(spark, data_dir))
