@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paysift.operators.classifier import FraudModel, score
+from paysift.plans.release import live_release
 from paysift.schema import CUSTOMER_ID, TERMINAL_ID
 
 
@@ -67,6 +68,55 @@ def read_verdicts(spark: SparkSession, sink_dir: str) -> DataFrame:
     return out.withColumn("latency_seconds", latency)
 
 
+def with_cached_histories(model: FraudModel) -> FraudModel:
+    """The model with its histories cached in the order of their keys, so that a micro-batch shuffles only its own payments."""
+
+    def cached(history: DataFrame, key: str) -> DataFrame:
+        return history.repartition(key).sortWithinPartitions(key).persist()
+
+    return dataclasses.replace(
+        model, terminals=cached(model.terminals, TERMINAL_ID), customers=cached(model.customers, CUSTOMER_ID)
+    )
+
+
+def start_live_verdicts(
+    spark: SparkSession,
+    models_folder: str,
+    source_dir: str,
+    schema: T.StructType,
+    sink_dir: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Let the live model of ``models_folder`` decide payments as they arrive, by its own threshold.
+
+    Every micro-batch asks which model is live, so a new release decides from the next one on.
+    Verdicts name the model's ``version``. Without a live model the stream stops with an error.
+    """
+    live: dict[str, FraudModel] = {}
+
+    def decide(payments: DataFrame, batch_id: int) -> None:
+        newest = live_release(spark, models_folder)
+        if newest is None:
+            raise RuntimeError(f"{models_folder} has no accepted model")
+        if newest.version not in live:
+            for earlier in live.values():
+                earlier.terminals.unpersist()
+                earlier.customers.unpersist()
+            live.clear()
+            live[newest.version] = with_cached_histories(FraudModel.load(spark, f"{models_folder}/{newest.version}"))
+        verdicts = score(live[newest.version], payments, newest.threshold, keep=("arrived_at",))
+        verdicts.withColumn("version", F.lit(newest.version)).write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
+
+    rows = spark.readStream.schema(schema).parquet(source_dir)
+    writer = (
+        rows.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+        .writeStream.foreachBatch(decide)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_timed_verdicts(
     spark: SparkSession,
     model_path: str,
@@ -79,17 +129,9 @@ def start_timed_verdicts(
 ) -> StreamingQuery:
     """Give verdicts as soon as payments arrive, and record when each micro-batch's could be read.
 
-    The histories are cached in the order of their keys, so a micro-batch shuffles only its own
-    payments. One that is repeated after a failure replaces its earlier verdicts.
+    A micro-batch that is repeated after a failure replaces its earlier verdicts.
     """
-    model = FraudModel.load(spark, model_path)
-
-    def cached(history: DataFrame, key: str) -> DataFrame:
-        return history.repartition(key).sortWithinPartitions(key).persist()
-
-    model = dataclasses.replace(
-        model, terminals=cached(model.terminals, TERMINAL_ID), customers=cached(model.customers, CUSTOMER_ID)
-    )
+    model = with_cached_histories(FraudModel.load(spark, model_path))
 
     def decide(payments: DataFrame, batch_id: int) -> None:
         verdicts = score(model, payments, threshold, keep=(*keep, "arrived_at"))

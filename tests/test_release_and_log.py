@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paysift.operators.audit import audit_chain_check
 from paysift.plans import release
 from paysift.plans.cleaning_log import LOG_SCHEMA, publish_cleaning_log
-from paysift.streaming.verdicts import verdict_delays
+from paysift.streaming.verdicts import start_live_verdicts, verdict_delays
 
 SCORED = "score double, tx_is_fraud int, tx_amount float"
 
@@ -49,6 +49,28 @@ def test_only_accepted_models_go_live_and_test_labels_teach_nothing(spark, small
     # A conflicting copy can lose its twin when labels change, so compare scores as sets.
     assert {(r.tx_id, r.score, r.threshold) for r in first} == {(r.tx_id, r.score, r.threshold) for r in second}
 
+    # The live model decides arriving payments, and a newly accepted one those that arrive later.
+    arriving, sink, progress = (f"{work_dir}/{name}" for name in ("arriving", "verdicts", "progress"))
+    given = payments.where(F.col("source_file") == newest).limit(50)
+    for release_now in (None, releases[1]):
+        if release_now:
+            record = {**release_now.asDict(), "released_at": datetime(2100, 1, 1), "threshold": 2.0, "accepted": True}
+            spark.createDataFrame([record], release.RELEASES).write.mode("append").parquet(f"{work_dir}/releases")
+        given.write.mode("append").parquet(arriving)
+        start_live_verdicts(spark, work_dir, arriving, payments.schema, sink, progress, available_now=True).awaitTermination()
+    decided = spark.read.parquet(sink).collect()
+    by_version = {v: [r for r in decided if r.version == v] for v in {r.version for r in decided}}
+    assert {v: len(rows) for v, rows in by_version.items()} == {r.version: 50 for r in releases}
+    assert all(r.predicted == (r.score >= first[0].threshold) for r in by_version[releases[0].version])
+    assert not any(r.predicted for r in by_version[releases[1].version])
+
+
+def test_beta_moves_the_threshold(spark):
+    """Flagging the lower scores finds two more frauds for six false alarms."""
+    rows = [(0.9, 1, 1.0)] * 4 + [(0.4, 1, 1.0)] * 2 + [(0.4, 0, 1.0)] * 6 + [(0.01, 0, 1.0)] * 400
+    scored = spark.createDataFrame(rows, SCORED)
+    assert [release.choose_threshold(scored, beta=beta) > 0.5 for beta in (0.5, 1, 3)] == [True, True, False]
+
 
 def test_release_needs_three_files(spark, small_dir, work_dir):
     payments = spark.read.parquet(f"{small_dir}/payments.parquet").where("source_file < '2021-04-30.txt'")
