@@ -16,7 +16,7 @@ from paysift.functions.shared import shared_folder
 from paysift.operators import activity, audit, calibration, cleaning, graph, history, intervals, monitoring, profile
 from paysift.operators import risk, sampling, scoring, shifts, sketches
 from paysift.plans import ledger as ledger_ops
-from paysift.plans import batch_sketches, release
+from paysift.plans import anonymous_copy, batch_sketches, release
 from paysift.sources import listing, text
 from paysift.schema import SOURCE_FILE
 from paysift.sources.tables import read_table
@@ -425,6 +425,11 @@ def release_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.release_model(_payments(spark, data_dir), f"{shared_folder(spark)}/fraud-models")
 
 
+def k_anonymous_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A research copy whose ranges of time and amount at least ten customers share, in a new shared folder."""
+    return anonymous_copy.write_anonymous_copy(_payments(spark, data_dir), f"{shared_folder(spark)}/anonymous-{uuid.uuid4().hex}")
+
+
 # --- samples ---------------------------------------------------------------
 
 
