@@ -11,12 +11,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysift.functions.shared import shared_folder
 from paysift.operators import activity, audit, calibration, cleaning, graph, history, intervals, monitoring, profile
 from paysift.operators import risk, sampling, scoring, shifts, sketches
 from paysift.plans import ledger as ledger_ops
-from paysift.plans import anonymous_copy, batch_sketches, release
+from paysift.plans import anonymous_copy, batch_sketches, model_cycle, release
+from paysift.plans import transaction_store as store
 from paysift.sources import listing, text
 from paysift.schema import SOURCE_FILE
 from paysift.sources.tables import read_table
@@ -425,6 +427,31 @@ def release_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.release_model(_payments(spark, data_dir), f"{shared_folder(spark)}/fraud-models")
 
 
+def _arriving_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Parsed rows of each raw batch file, by name."""
+    lines = _raw_lines(spark, data_dir)
+    names = sorted(row[0] for row in lines.select(SOURCE_FILE).distinct().collect())
+    return [text.parse_transaction_lines(lines.where(F.col(SOURCE_FILE) == name)) for name in names]
+
+
+def monthly_model_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live model and its challenger say of each raw batch, the better one deciding the next. Kept in a new shared folder."""
+    folder = f"{shared_folder(spark)}/model-cycle-{uuid.uuid4().hex}"
+    model_cycle.start_cycle(_payments(spark, data_dir), folder)
+    for batch in _arriving_batches(spark, data_dir):
+        model_cycle.decide_batch(batch, folder)
+    return model_cycle.read_predictions(spark, folder)
+
+
+def transaction_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged and raw batches in one store without copies, in a new shared folder."""
+    folder = f"{shared_folder(spark)}/transactions-{uuid.uuid4().hex}"
+    store.create_store(spark, folder)
+    for batch in (_payments(spark, data_dir), *_arriving_batches(spark, data_dir)):
+        store.add_batches(batch, folder)
+    return store.read_store(spark, folder)
+
+
 def k_anonymous_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A research copy whose ranges of time and amount at least ten customers share, in a new shared folder."""
     return anonymous_copy.write_anonymous_copy(_payments(spark, data_dir), f"{shared_folder(spark)}/anonymous-{uuid.uuid4().hex}")
