@@ -1,7 +1,7 @@
 """Benchmark passages in documents, found by one Aho-Corasick automaton.
 
-The automaton holds every window of 13 consecutive words of the benchmark's texts. Each document
-is normalised like them and scanned once; matches are mapped back to places in its own text.
+The automaton holds every window of 13 consecutive words of the benchmark's texts, each word as a number.
+Each document is normalised like them and scanned once; matches are mapped back to places in its own text.
 """
 
 from __future__ import annotations
@@ -21,45 +21,63 @@ from paysift.llm.words import ALPHANUMERIC, normalised
 
 WINDOW = 13
 
-#: Benchmark text in one automaton at most, in characters; larger benchmarks take several scans.
-AUTOMATON_CHARS = 4_000_000
+#: Benchmark words in one automaton at most, which then takes about 250 MB; larger benchmarks take several scans.
+AUTOMATON_WORDS = 400_000
+
+#: What parts words.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 FOUND = "n_words long, ranges array<struct<first:int,last:int>>, items array<string>"
 
-def windows(text: str | None, size: int = WINDOW) -> set[str]:
-    """All runs of `size` words, or the whole text if it has fewer; none without words."""
-    words = normalised(text, ALPHANUMERIC).decode("latin-1").split(" ")
-    words = [word for word in words if word]
-    return {" " + " ".join(words[i : i + size]) + " " for i in range(max(1, len(words) - size + 1))} if words else set()
 
+class Passages:
+    """Benchmark items as numbers of their words. A worker builds the automaton of their windows once.
+
+    Windows are runs of `size` words, or the whole item if it has fewer.
+    """
 
-class Windows:
-    """Windows with their numbers of words and items. A worker builds their automaton once."""
+    def __init__(self, size: int = WINDOW):
+        self.size = size
+        self.numbers: dict[bytes, int] = {}
+        self.items: list[tuple[str | None, np.ndarray]] = []
 
-    def __init__(self, windows: dict[str, tuple[int, set[str]]]):
-        self.windows = windows
+    def add(self, item: str | None, text: str | None) -> None:
+        words = normalised(text, ALPHANUMERIC).split()
+        if words:
+            self.items.append((item, np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.uint32)))
 
     @cached_property
     def automaton(self):
+        """Each window leads to its number of words and a place in `holders`, in one number."""
         import ahocorasick
 
-        found = ahocorasick.Automaton()
-        for window, value in self.windows.items():
-            found.add_word(window, value)
+        found = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        self.holders = [set() if item is None else {item} for item, _ in self.items]
+        for own, (_, numbers) in enumerate(self.items):
+            words, name = numbers.tolist(), self.holders[own]
+            for i in range(max(1, len(words) - self.size + 1)):
+                window = tuple(words[i : i + self.size])
+                place = found.get(window, -1) // (self.size + 1)
+                if place >= len(self.items):
+                    self.holders[place] |= name
+                elif place < 0 or not name <= self.holders[place]:
+                    # The first item's set serves all its windows, so one that others share gets its own.
+                    if place >= 0:
+                        self.holders.append(self.holders[place] | name)
+                    key = own if place < 0 else len(self.holders) - 1
+                    found.add_word(window, key * (self.size + 1) + len(window))
         found.make_automaton()
         return found
 
-
-def scan(automaton, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
-    """Number of words, ranges of words in found windows, and ids of the windows' items."""
-    words = normalised(text, ALPHANUMERIC).split()
-    hits = list(automaton.iter(" " + b" ".join(words).decode("latin-1") + " ")) if words and len(automaton) else []
-    if not hits:
-        return len(words), [], set()
-    ends = np.cumsum([len(word) + 1 for word in words])
-    last = np.searchsorted(ends, [end for end, _ in hits])
-    ranges = [(int(k) - n_words + 1, int(k)) for k, (_, (n_words, _)) in zip(last, hits)]
-    return len(words), ranges, set().union(*(items for _, (_, items) in hits))
+    def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
+        """Number of words, ranges of words in found windows, and ids of the windows' items."""
+        words = normalised(text, ALPHANUMERIC).split()
+        if not words or not len(self.automaton):
+            return len(words), [], set()
+        hits = list(self.automaton.iter(tuple([self.numbers.get(word, 0) for word in words])))
+        places = {place // (self.size + 1) for _, place in hits}
+        ranges = [(last - place % (self.size + 1) + 1, last) for last, place in hits]
+        return len(words), ranges, set().union(*(self.holders[place] for place in places))
 
 
 def joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -80,27 +98,26 @@ def find_passages(
 
     Words count from 0. `benchmark` has `item_id` and `text`; items without an id mark words but
     aren't listed, and items without words mark nothing. Null texts have no words. The benchmark
-    goes to every executor in parts of at most `AUTOMATON_CHARS`; the documents are scanned once
+    goes to every executor in parts of about `AUTOMATON_WORDS` at most; the documents are scanned once
     for each part, which is once unless the benchmark is larger than that.
     """
     rows = texts_of(documents, id_column, text_column)
     id_type = rows.schema["id"].dataType.simpleString()
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(1, -(-size // AUTOMATON_CHARS))
+    size = items.agg(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 0
+    parts = max(1, -(-size // AUTOMATON_WORDS))
     rows = rows.withColumns({"n_words": F.lit(0).cast("long"), "ranges": F.expr("cast(array() as array<struct<first:int,last:int>>)"), "items": F.expr("cast(array() as array<string>)")})
     for part in range(parts):
-        patterns: dict[str, tuple[int, set[str]]] = {}
+        passages = Passages()
         for item, text in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toLocalIterator():
-            for window in windows(text):
-                patterns.setdefault(window, (window.count(" ") - 1, set()))[1].update([item] if item is not None else [])
-        shared = documents.sparkSession.sparkContext.broadcast(Windows(patterns))
+            passages.add(item, text)
+        shared = documents.sparkSession.sparkContext.broadcast(passages)
 
         def scanned(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
-            found = shared.value.automaton
+            passages = shared.value
             for batch in batches:
                 ids, texts, _, ranges, items = batch.columns
-                rows = [scan(found, text) for text in texts.to_pylist()]
+                rows = [passages.scan(text) for text in texts.to_pylist()]
                 before = zip(ranges.to_pylist(), items.to_pylist()) if parts > 1 else (((), ()) for _ in rows)
                 after = [
                     (n, joined([*new, *((r["first"], r["last"]) for r in old)]) if new or old else [], sorted({*names, *known}))

@@ -2,7 +2,7 @@ import hashlib
 import re
 
 from paysift.llm.contamination import (
-    AUTOMATON_CHARS,
+    AUTOMATON_WORDS,
     document_contamination,
     drop_contaminated,
     find_passages,
@@ -77,12 +77,29 @@ def test_small_tables_and_several_automata(spark, monkeypatch):
     assert [r["items"] for r in find_passages(documents, items).collect()] == [["a"], [], [], ["b"], ["b"], [], ["b"]]
     kept = drop_contaminated(documents, items)
     assert sorted(r[0] for r in kept.collect()) == [2, 3, 6] and kept.columns == documents.columns
-    monkeypatch.setattr(contamination, "AUTOMATON_CHARS", 30)
+    monkeypatch.setattr(contamination, "AUTOMATON_WORDS", 6)
     assert sorted(map(str, find_passages(documents, items).collect())) == once
-    assert AUTOMATON_CHARS > 30
+    assert AUTOMATON_WORDS > 6
     assert find_passages(documents, items.limit(0)).where("size(ranges) > 0").count() == 0
 
 
 def test_spans_lie_in_the_original_text():
     text = "É short ONE. z"
     assert [text[a:b] for a, b in passage_spans(text, [(1, 2), (0, 0)])] == ["short ONE", "É"]
+
+
+def test_items_that_share_passages():
+    """Made-up items: two hold the same 14 words, the third only 13 of them."""
+    passages, common = contamination.Passages(), " ".join(f"w{i}" for i in range(14))
+    for item, text in (("a", f"one {common}"), ("b", f"{common} two"), ("c", common[3:]), (None, common), ("a", common)):
+        passages.add(item, text)
+    assert passages.scan(f"x {common}!") == (15, [(1, 13), (2, 14)], {"a", "b", "c"})
+    assert passages.scan(common[:-4]) == (13, [(0, 12)], {"a", "b"})
+    assert passages.scan(f"one {common[:-8]}") == (13, [(0, 12)], {"a"})
+
+
+def test_memory_of_a_full_automaton():
+    passages = contamination.Passages()
+    for i in range(0, AUTOMATON_WORDS, 100):
+        passages.add(str(i), " ".join(str(k * 7919 % 100_003) for k in range(i, i + 100)))
+    assert passages.automaton.get_stats()["total_size"] < 300_000_000
