@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.shared import shared_folder
 from paysift.operators import activity, audit, calibration, cleaning, graph, history, intervals, monitoring, profile
-from paysift.operators import risk, sampling, scoring, shifts, sketches
+from paysift.operators import risk, sampling, scoring, sequences, shifts, sketches
 from paysift.plans import ledger as ledger_ops
 from paysift.plans import anonymous_copy, batch_sketches, model_cycle, release
 from paysift.plans import transaction_store as store
@@ -417,6 +417,16 @@ def fraud_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.fraud_rate_shifts(_cleaned(spark, data_dir))
 
 
+def card_testing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large payments right after several small ones of the same customer, as when a stolen card is tried."""
+    return sequences.card_testing_runs(_cleaned(spark, data_dir))
+
+
+def payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of a customer's payments, parted by an hour without one."""
+    return sequences.payment_sessions(_cleaned(spark, data_dir))
+
+
 def customer_terminal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped by shared terminals: connected components."""
     return graph.customer_terminal_components(_cleaned(spark, data_dir))
