@@ -39,7 +39,6 @@ def test_recall_against_brute_force(spark, data_root):
 
 def test_lengths_ties_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "VECTORS", 200)
-    monkeypatch.setattr(neighbours, "QUERIES", 16)
     rng = np.random.default_rng(1)
     values = rng.standard_normal((1500, 12)) * rng.uniform(0.5, 3, (1500, 1))
     values[700:760] = values[0]
@@ -60,9 +59,20 @@ def test_odd_vectors(spark):
     assert nearest_vectors(vectors.where("vec_id = 0"), vectors.where("vec_id = 0")).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((60, 8)).astype(np.float32))]
+    again = spark.createDataFrame(rows * 3 + [(5, [9.0] * 8)], SCHEMA)
+    queries = spark.createDataFrame(rows[:3] * 4, SCHEMA)
+    found = result(nearest_vectors(again, queries))
+    assert all(len({i for i, _ in near}) == 20 for near in found.values())
+    truth = expected([(i, min(v, [9.0] * 8) if i == 5 else v) for i, v in rows], rows[:3])
+    assert recall(found, truth) >= 0.95
+
+
 def test_index_finds_every_code_in_the_radius():
     codes = np.random.default_rng(6).integers(0, 2**16, (800, neighbours.PARTS)).astype(np.uint16)
     codes[400:] = codes[:400] ^ (1 << np.random.default_rng(7).integers(0, 16, (400, neighbours.PARTS))).astype(np.uint16)
     index = neighbours.MultiIndex(codes)
-    for radius in (0, 5, 16, 17, 40, 110, 130, 256):
+    for radius in (0, 5, 16, 17, 30, 40, 110, 130, 256):
         assert (index.within(codes[:50], radius) == (neighbours.distances(codes, codes[:50]) <= radius)).all()
