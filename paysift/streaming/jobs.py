@@ -28,6 +28,7 @@ from paysift.operators.audit import copy_groups, listed_file_stage_counts
 from paysift.plans.jobs import cleaned_from_staged
 from paysift.schema import BATCH_COLUMNS, CLEAN_TEXT_SCHEMA, SOURCE_FILE, TX_AMOUNT, TX_DATETIME, TX_IS_FRAUD
 from paysift.sources.text import LINE, parse_transaction_lines
+from paysift.streaming.sources import arriving_rows, start_with_state_on_disk
 
 
 def _overwrite_partitions(df: DataFrame, path: str) -> None:
@@ -102,29 +103,24 @@ def start_dedupe(
     sink_dir: str,
     checkpoint_path: str,
     files_per_batch: int = 1,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Emit each (nine values, file) the first time it arrives; later copies are dropped.
 
     The state holds one key per distinct transaction and file for ever, so a copy is caught
-    however late it arrives and no other row is lost; on a cluster use the RocksDB state store
-    provider so it lives off-heap and on disk.
+    however late it arrives and no other row is lost. It lies on disk.
     """
-    rows = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-        .select(*BATCH_COLUMNS)
-        .withColumn(TX_AMOUNT, _canonical_amount())
-    )
-    return (
+    arrivals = arriving_rows(spark, source_dir, schema, files_per_batch, bytes_per_batch)
+    rows = arrivals.select(*BATCH_COLUMNS).withColumn(TX_AMOUNT, _canonical_amount())
+    writer = (
         rows.dropDuplicates()
         .writeStream.format("parquet")
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    return start_with_state_on_disk(spark, writer)
 
 
 def _append_changed_windows(sink_dir: str):

@@ -70,3 +70,16 @@ def test_dedupe_keeps_late_payments(spark, work_dir):
         spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(src)
     streams.start_dedupe(spark, src, schema, str(root / "out"), str(root / "ck")).awaitTermination()
     assert sorted(r.tx_id for r in spark.read.parquet(str(root / "out")).collect()) == [0, 1, 2, 3]
+
+
+def test_small_files_share_a_micro_batch_and_state_lies_on_disk(spark, work_dir):
+    root, provider = Path(work_dir), "spark.sql.streaming.stateStore.providerClass"
+    src, before = str(root / "in"), spark.conf.get(provider)
+    rows = spark.createDataFrame(_rows(0, 6), SCHEMA)
+    rows.repartition(3).write.parquet(src)
+    for name, start in (("dedupe", streams.start_dedupe),):
+        start(spark, src, rows.schema, str(root / name), str(root / f"{name}-ck"), bytes_per_batch=10**6).awaitTermination()
+        first, *others = [path for path in (root / f"{name}-ck" / "offsets").iterdir() if path.name.isdigit()]
+        assert not others and "RocksDBStateStoreProvider" in first.read_text()
+    assert spark.read.parquet(str(root / "dedupe")).count() == 6
+    assert spark.conf.get(provider) == before
