@@ -137,9 +137,10 @@ def start_minute_rates(
     sink_dir: str,
     checkpoint_path: str,
     files_per_batch: int = 1,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Running per-minute transactions, fraud and amount by event time, late rows included."""
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    rows = arriving_rows(spark, source_dir, schema, files_per_batch, bytes_per_batch)
     per_minute = (
         rows.where(F.col(TX_DATETIME).isNotNull())
         .groupBy(F.window(TX_DATETIME, "1 minute").alias("w"))
@@ -150,13 +151,13 @@ def start_minute_rates(
         )
         .select(F.col("w.start").alias("window_start"), "transactions", "fraud_transactions", "amount_sum")
     )
-    return (
+    writer = (
         per_minute.writeStream.outputMode("update")
         .foreachBatch(_append_changed_windows(sink_dir))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
-        .start()
     )
+    return start_with_state_on_disk(spark, writer)
 
 
 def read_minute_rates(spark: SparkSession, sink_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def test_small_files_share_a_micro_batch_and_state_lies_on_disk(spark, work_dir)
     src, before = str(root / "in"), spark.conf.get(provider)
     rows = spark.createDataFrame(_rows(0, 6), SCHEMA)
     rows.repartition(3).write.parquet(src)
-    for name, start in (("dedupe", streams.start_dedupe),):
+    for name, start in (("dedupe", streams.start_dedupe), ("rates", streams.start_minute_rates)):
         start(spark, src, rows.schema, str(root / name), str(root / f"{name}-ck"), bytes_per_batch=10**6).awaitTermination()
         first, *others = [path for path in (root / f"{name}-ck" / "offsets").iterdir() if path.name.isdigit()]
         assert not others and "RocksDBStateStoreProvider" in first.read_text()
