@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from paysift.streaming.sources import arriving_rows, start_with_state_on_disk
+
 
 def start_overdue_verdicts(
     spark: SparkSession,
@@ -22,9 +24,10 @@ def start_overdue_verdicts(
     checkpoint_path: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Follow messages (``tx_id``, ``event``, ``event_time``) that arrive as Parquet files in ``source_dir``."""
-    messages = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    messages = arriving_rows(spark, source_dir, schema, files_per_batch, bytes_per_batch)
     times = (
         messages.where(F.col("event").isin("received", "verdict"))
         .groupBy("tx_id")
@@ -40,7 +43,7 @@ def start_overdue_verdicts(
 
     writer = times.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return start_with_state_on_disk(spark, writer)
 
 
 def read_overdue_verdicts(spark: SparkSession, sink_dir: str, limit_seconds: float = 1.0) -> DataFrame:
