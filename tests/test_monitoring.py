@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paysift import catalog
 from paysift.functions.running import percentile_buckets, running_totals
-from paysift.operators.history import transaction_features
+from paysift.operators.history import DAY, WINDOW_DAYS, transaction_features, window_totals
 from paysift.plans.publishing import with_customer_key, write_development_copy
 from paysift.sources import listing, text
 from paysift.streaming import alarms
@@ -43,6 +43,24 @@ def test_huge_amounts_leave_other_windows_alone(spark, huge):
     assert found[1].customer_mean_1d == found[3].customer_mean_30d * 3 == pytest.approx(huge)
 
 
+@pytest.mark.parametrize("age", [0, 7])
+def test_window_totals_over_several_periods_shuffle_payments_only(spark, age):
+    """Two keys pay every 19 hours for 250 days. Their windows are cut after the last shuffle."""
+    hours = range(0, 250 * 24, 19)
+    rows = spark.createDataFrame([(k, hour) for k in (1, 2) for hour in hours], "k int, hour long").select(
+        "k", F.timestamp_micros(F.col("hour") * (DAY // 24)).alias("tx_datetime")
+    )
+    totals = window_totals(rows, "k", age, {"n": F.lit(1)})
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    found = {(r.k, r.time * 24 // DAY): [r[f"n_{days}"] for days in WINDOW_DAYS] for r in totals.collect()}
+
+    def expected(hour: int) -> list[int | None]:
+        end = hour - age * 24
+        return [sum(end - days * 24 < other <= end for other in hours) or None for days in WINDOW_DAYS]
+
+    assert found == {(k, hour): expected(hour) for k in (1, 2) for hour in hours}
+
+
 def test_alarms_are_raised_and_withdrawn(spark, work_dir):
     start, schema = datetime(2022, 5, 1), "tx_id long, event string, event_time timestamp"
     source, sink, progress = (f"{work_dir}/{name}" for name in ("in", "out", "progress"))
