@@ -2,7 +2,7 @@
 
 Every letter has a random vector of +1 and -1. A trigram's vector is the product of its
 letters' vectors, each rotated by its place; a text's profile is the sum over its trigrams. A
-language's prototype sums the unit profiles of sample texts, and a text gets the language whose
+language's prototype sums the unit profiles of its texts, and a text gets the language whose
 prototype has the largest cosine with its profile.
 """
 
@@ -99,12 +99,14 @@ class LanguageModel:
                 yield self.languages[best], min(1.0, max(0.0, float(cosines[best]))), n_trigrams
 
 
-def sampled_texts(documents: DataFrame, samples_per_language: int) -> DataFrame | None:
-    """`lang` and `text` of about so many texts of each language; none if no row has both.
+def known_texts(documents: DataFrame, samples_per_language: int | None) -> DataFrame | None:
+    """`lang` and `text` of all rows that have both, or of about so many of each language; none if no row has both.
 
-    The sample is drawn by a hash of `doc_id`, evenly over all rows.
+    A sample is drawn by a hash of `doc_id`, evenly over all rows.
     """
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    if samples_per_language is None:
+        return known.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     if not counts:
         return None
@@ -114,13 +116,13 @@ def sampled_texts(documents: DataFrame, samples_per_language: int) -> DataFrame
 
 
 def fit_languages(
-    documents: DataFrame, eligible: Column | None = None, samples_per_language: int = 2000
+    documents: DataFrame, eligible: Column | None = None, samples_per_language: int | None = None
 ) -> LanguageModel:
-    """Prototypes from about `samples_per_language` texts of each language.
+    """Prototypes from all texts, or from about `samples_per_language` of each language.
 
     `documents` has `doc_id`, `text` and `lang`; rows without text or language teach nothing.
     """
-    sample = sampled_texts(documents if eligible is None else documents.where(eligible), samples_per_language)
+    sample = known_texts(documents if eligible is None else documents.where(eligible), samples_per_language)
     if sample is None:
         return LanguageModel([], np.zeros((0, DIMENSIONS)))
 
@@ -191,24 +193,26 @@ def size_class(n_trigrams: int) -> int:
 LEAST_SHARE = 0.4
 
 
-def least_cosines(documents: DataFrame, model: LanguageModel, samples_per_language: int = 10_000) -> dict[str, np.ndarray]:
+def least_cosines(documents: DataFrame, model: LanguageModel, samples_per_language: int | None = None) -> dict[str, np.ndarray]:
     """For each language, the cosine that a text of each size class must have.
 
-    It is a share of the median over sampled texts, so a larger sample doesn't shift it. More
-    trigrams give a higher cosine, so a class's median is at most that of any larger class. Classes
-    without a text take the limit of the next smaller one, or 0.
+    It is a share of the median over all texts, or over a sample. More trigrams give a higher
+    cosine, so a class's median is at most that of any larger class. Classes without a text take
+    the limit of the next smaller one, or 0. Cosines count to four decimals, so that a class has a
+    bounded number of different ones.
     """
     limits = {language: np.zeros(size_class(LETTERS**3) + 1) for language in model.languages}
-    if (sample := sampled_texts(documents, samples_per_language)) is None:
+    if (texts := known_texts(documents, samples_per_language)) is None:
         return limits
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(model.predictions(batch.column(1).to_pylist()))
-            rows = [{"lang": language, "size": size_class(n), "score": score} for language, score, n in found]
+            found = model.predictions(batch.column(1).to_pylist())
+            rows = [{"lang": language, "size": size_class(n), "score": int(score * 1e4) / 1e4} for language, score, n in found]
             yield pa.RecordBatch.from_pylist(rows, pa.schema({"lang": pa.string(), "size": pa.int64(), "score": pa.float64()}))
 
-    medians = sample.mapInArrow(measured, "lang string, size long, score double").groupBy("lang", "size").agg(F.median("score"))
+    counts = texts.mapInArrow(measured, "lang string, size long, score double").groupBy("lang", "size", "score").count()
+    medians = counts.groupBy("lang", "size").agg(F.percentile("score", 0.5, F.col("count")))
     least = dict.fromkeys(limits, 1.0)
     for language, size, score in sorted(medians.where(F.col("lang") != UNDETERMINED).collect(), key=lambda row: -row["size"]):
         least[language] = min(least[language], LEAST_SHARE * score)
@@ -218,7 +222,7 @@ def least_cosines(documents: DataFrame, model: LanguageModel, samples_per_langua
 
 
 def keep_known_languages(
-    documents: DataFrame, samples_per_language: int = 2000, samples_for_limits: int = 10_000
+    documents: DataFrame, samples_per_language: int | None = None, samples_for_limits: int | None = None
 ) -> DataFrame:
     """Documents in a language that the table's own `lang` values teach.
 
