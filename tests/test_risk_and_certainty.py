@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift import catalog
+from paysift.operators import risk
 from paysift.operators.intervals import f_beta, metric_intervals
 from paysift.operators.risk import terminal_risk
 from paysift.operators.scoring import scored_payments
@@ -26,8 +27,8 @@ def solved(rows):
         fraud[terminals.index(terminal)] += label == 1
     by_customer, by_terminal = counts / counts.sum(axis=1, keepdims=True), counts / counts.sum(axis=0)
     rate = fraud / counts.sum(axis=0)
-    risk = np.linalg.solve(np.eye(len(terminals)) - by_terminal.T @ by_customer / 2, rate / 2)
-    return {t: (counts[:, k].sum(), rate[k], risk[k]) for k, t in enumerate(terminals)}
+    solution = np.linalg.solve(np.eye(len(terminals)) - by_terminal.T @ by_customer / 2, rate / 2)
+    return {t: (counts[:, k].sum(), rate[k], solution[k]) for k, t in enumerate(terminals)}
 
 
 def test_risk_solves_the_equations(spark, small_dir, odd_dir):
@@ -42,6 +43,12 @@ def test_risk_solves_the_equations(spark, small_dir, odd_dir):
             assert found[terminal][2] == (pytest.approx(risk, rel=1e-4) if risk > 1e-12 else 0)
 
 
+def test_risk_takes_few_rounds(spark, small_dir, monkeypatch):
+    rounds, spread = [], risk._spread
+    monkeypatch.setattr(risk, "_spread", lambda *given: rounds.append(1) or spread(*given))
+    assert terminal_risk(catalog.clean_transactions(spark, small_dir)).count() and len(rounds) <= 12
+
+
 def test_intervals_match_plain_draws(spark, sf_dir, odd_dir, monkeypatch):
     """Missed frauds are split into many parts here."""
     monkeypatch.setattr("paysift.operators.intervals.PART", 20)
