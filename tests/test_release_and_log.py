@@ -6,9 +6,11 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from paysift.operators.audit import audit_chain_check
+from paysift.operators.classifier import train_fraud_model
 from paysift.plans import release
 from paysift.plans.cleaning_log import LOG_SCHEMA, publish_cleaning_log
 from paysift.streaming.verdicts import start_live_verdicts, verdict_delays
@@ -72,6 +74,13 @@ def test_beta_moves_the_threshold(spark):
     assert [release.choose_threshold(scored, beta=beta) > 0.5 for beta in (0.5, 1, 3)] == [True, True, False]
 
 
+def test_training_rows_are_prepared_once(spark, small_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(Pipeline, "fit", lambda _, rows: kept.append(rows.is_cached))
+    train_fraud_model(spark.read.parquet(f"{small_dir}/payments.parquet"))
+    assert kept == [True]
+
+
 def test_release_needs_three_files(spark, small_dir, work_dir):
     payments = spark.read.parquet(f"{small_dir}/payments.parquet").where("source_file < '2021-04-30.txt'")
     for rows in (payments, payments.limit(0)):
