@@ -1,14 +1,17 @@
 """A research copy of the payments in which nobody can be singled out.
 
 A payment's time and amount become ranges that it shares with payments of at least k - 1 other
-customers. Payments are cut in two at a time or an amount, near the middle, as long as both sides
+customers. Many payments are first cut in strips of time, and these in strips of amount, all in one
+pass each. Then payments are cut in two at a time or an amount, near the middle, as long as both sides
 keep k customers. That can be told from the first and last value of each customer: a cut at v is
-allowed from the k-th smallest of the first ones up to the k-th largest of the last ones. Large cells
-are cut by Spark, all in one pass, and small ones each in its own task.
+allowed from the k-th smallest of the first ones up to the k-th largest of the last ones. Small cells
+are cut each in its own task, and Spark cuts those that strips leave large.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,38 +30,67 @@ VALUES = ("time", "amount")
 RANGES = "time_from long, time_to long, amount_from double, amount_to double, fraud byte, scenario byte"
 
 
-def allowed_cut(values: np.ndarray, customers: np.ndarray, k: int) -> float | None:
-    """The value nearest the middle up to which one side may go; None if no cut leaves k customers on both."""
-    codes = np.unique(customers, return_inverse=True)[1]
-    size = codes.max() + 1
-    if size < k:
-        return None
-    first, last = np.full(size, values.max()), np.full(size, values.min())
-    np.minimum.at(first, codes, values)
-    np.maximum.at(last, codes, values)
-    low, high = np.partition(first, k - 1)[k - 1], np.partition(last, size - k)[size - k]
-    if low >= high:
-        return None
-    middle = np.partition(values, (len(values) - 1) // 2)[(len(values) - 1) // 2]
-    return middle if low <= middle < high else low
+def cut_sides(values: np.ndarray, customers: np.ndarray, cells: np.ndarray, k: int) -> np.ndarray:
+    """Cut each cell at the value nearest its middle that leaves k customers on both sides.
+
+    Per row: 0 up to its cell's cut, 1 above it, and -1 where no cut is allowed. All numbers count from 0.
+    """
+    order = np.argsort(cells * (values.max() + 1) + values)
+    values, cells = values[order], cells[order]
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    sizes = np.diff(starts, append=len(cells))
+    pairs = pd.Series(cells * (customers.max() + 1) + customers[order])
+    first, last = (np.flatnonzero(~pairs.duplicated(keep)) for keep in ("first", "last"))
+    begin = np.searchsorted(first, starts)
+    end = np.append(begin[1:], len(first))
+    low = values[first[np.minimum(begin + k, end) - 1]]
+    high = values[last[np.maximum(end - k, begin)]]
+    middle = values[starts + (sizes - 1) // 2]
+    cut = np.where((low <= middle) & (middle < high), middle, low)
+    allowed = (end - begin >= k) & (low < high)
+    sides = np.empty(len(order), dtype=np.int64)
+    sides[order] = np.where(np.repeat(allowed, sizes), values > np.repeat(cut, sizes), -1)
+    return sides
 
 
 def _small_cell(rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    customers = rows[CUSTOMER_ID].to_numpy()
-    values = [rows[name].to_numpy() for name in VALUES]
-    ranges = {f"{name}_{end}": column.copy() for name, column in zip(VALUES, values) for end in ("from", "to")}
-    waiting = [(np.arange(len(rows)), 0)]
-    while waiting:
-        places, depth = waiting.pop()
+    customers = pd.factorize(rows[CUSTOMER_ID])[0]
+    values = [np.unique(rows[name], return_inverse=True)[1] for name in VALUES]
+    groups, found = np.empty(len(rows), dtype=np.int64), 0
+    places, cells, depth = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64), 0
+    while len(places):
+        sides = np.full(len(places), -1)
         for turn in (depth % 2, 1 - depth % 2):
-            own = values[turn][places]
-            if (cut := allowed_cut(own, customers[places], k)) is not None:
-                waiting += [(places[own <= cut], depth + 1), (places[own > cut], depth + 1)]
-                break
-        else:
-            for name, column in zip(VALUES, values):
-                ranges[f"{name}_from"][places], ranges[f"{name}_to"][places] = column[places].min(), column[places].max()
-    return pd.DataFrame(ranges).assign(fraud=rows["fraud"].to_numpy(), scenario=rows["scenario"].to_numpy())
+            if len(whole := np.flatnonzero(sides < 0)):
+                own = places[whole]
+                sides[whole] = cut_sides(values[turn][own], customers[own], cells[whole], k)
+        whole = sides < 0
+        groups[places[whole]] = found + cells[whole]
+        found += cells.max() + 1
+        places, cells = places[~whole], pd.factorize(2 * cells[~whole] + sides[~whole])[0]
+        depth += 1
+    grouped = rows.groupby(groups)
+    ranges = {f"{name}_{end}": grouped[name].transform(of) for name in VALUES for end, of in (("from", "min"), ("to", "max"))}
+    return pd.DataFrame(ranges).assign(fraud=rows["fraud"], scenario=rows["scenario"])
+
+
+def _in_strips(rows: DataFrame, name: str, strips: int, k: int) -> DataFrame:
+    """Cut each ``cell`` in up to so many strips of about as many rows, each with at least ``k`` customers."""
+    edges = rows.groupBy("cell").agg(F.percentile_approx(name, [i / strips for i in range(1, strips)]).alias("edges"))
+    placed = rows.join(F.broadcast(edges), "cell").withColumn("strip", F.lit(0))
+    # The number of edges below a value, found by halving steps.
+    for step in (2**power for power in reversed(range(strips.bit_length()))):
+        above = F.get("edges", F.col("strip") + (step - 1)) < F.col(name)
+        placed = placed.withColumn("strip", F.col("strip") + F.when(above, step).otherwise(0))
+    placed = placed.drop("edges")
+    # Customers are counted by a few hash values, which are never more than the customers.
+    customers = F.countDistinct(F.pmod(F.xxhash64(CUSTOMER_ID), F.lit(8 * k)))
+    found = placed.groupBy("cell", "strip").agg((customers >= k).alias("enough"))
+    # A strip with too few joins the one before it, and the first ones join the first with enough.
+    so_far = F.count_if("enough").over(Window.partitionBy("cell").orderBy("strip"))
+    found = found.select("cell", "strip", F.format_string("%08d", F.greatest(so_far, F.lit(1))).alias("number"))
+    placed = placed.join(F.broadcast(found), ["cell", "strip"])
+    return placed.withColumn("cell", F.concat("cell", "number")).select(rows.columns)
 
 
 def _allowed_cuts(rows: DataFrame, k: int) -> DataFrame:
@@ -98,15 +130,21 @@ def k_anonymous(cleaned: DataFrame, k: int = 10) -> DataFrame:
     ).checkpoint()
     if rows.select(CUSTOMER_ID).distinct().limit(k).count() < k:
         rows = rows.limit(0)
+    # Cells of half the size leave room for uneven strips.
+    if (payments := rows.count()) > SMALL:
+        strips = math.ceil(math.sqrt(2 * payments / SMALL))
+        for name in VALUES:
+            rows = _in_strips(rows, name, strips, k)
+        rows = rows.checkpoint()
     small, finished = [], []
     while True:
         sizes = rows.groupBy("cell").agg((F.count("*") > SMALL).alias("large"))
-        sized = rows.join(sizes, "cell")
+        sized = rows.join(F.broadcast(sizes), "cell")
         small.append(sized.where("not large").drop("large"))
         large = sized.where("large").drop("large")
         if large.isEmpty():
             break
-        cut = large.join(_allowed_cuts(large, k), "cell").checkpoint()
+        cut = large.join(F.broadcast(_allowed_cuts(large, k)), "cell").checkpoint()
         finished.append(cut.where("time_cut is null and amount_cut is null").select(rows.columns))
         by_time = F.col("time_cut").isNotNull() & ((F.length("cell") % 2 == 0) | F.col("amount_cut").isNull())
         above = F.when(by_time, F.col("time") > F.col("time_cut")).otherwise(F.col("amount") > F.col("amount_cut"))
@@ -125,7 +163,7 @@ def k_anonymous(cleaned: DataFrame, k: int = 10) -> DataFrame:
         ends = part.groupBy("cell").agg(
             *[end(name).alias(f"{name}_{label}") for name in VALUES for end, label in ((F.min, "from"), (F.max, "to"))]
         )
-        found.append(part.join(ends, "cell").select("time_from", "time_to", "amount_from", "amount_to", "fraud", "scenario"))
+        found.append(part.join(F.broadcast(ends), "cell").select("time_from", "time_to", "amount_from", "amount_to", "fraud", "scenario"))
     copy = found[0]
     for part in found[1:]:
         copy = copy.union(part)

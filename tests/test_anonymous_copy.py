@@ -49,6 +49,21 @@ def test_copy_fits_its_definition(spark, small_dir, monkeypatch, small):
     assert anonymous_copy.k_anonymous(same).distinct().count() <= 12
 
 
+def test_evenly_spread_payments_are_cut_in_two_passes(spark, monkeypatch):
+    """Strips leave no cell so large that all its payments have to be read again for each further cut."""
+    monkeypatch.setattr(anonymous_copy, "SMALL", 500)
+    monkeypatch.setattr(anonymous_copy, "_allowed_cuts", None)
+    # Made-up payments: 4,000 at different times, with unrelated amounts.
+    cleaned = spark.range(4000).select(
+        (F.col("id") % 97).cast("int").alias("customer_id"),
+        F.timestamp_seconds(F.col("id") * 60).alias("tx_datetime"),
+        (F.col("id") * 7919 % 4001 + 1).cast("float").alias("tx_amount"),
+        F.lit(0).cast("tinyint").alias("tx_is_fraud"),
+        F.lit(0).cast("tinyint").alias("tx_fraud_scenario"),
+    )
+    check(cleaned, anonymous_copy.k_anonymous(cleaned), 10)
+
+
 def test_too_few_customers_give_no_rows(spark, small_dir, work_dir):
     payments = spark.read.parquet(f"{small_dir}/payments.parquet").withColumn("customer_id", F.col("tx_id").cast("int") % 9)
     assert anonymous_copy.write_anonymous_copy(payments, f"{work_dir}/none").count() == 0
