@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from paysift.operators import classifier
 from paysift.operators.audit import audit_chain_check
 from paysift.operators.classifier import train_fraud_model
 from paysift.plans import release
@@ -81,6 +82,15 @@ def test_training_rows_are_prepared_once(spark, small_dir, monkeypatch):
     assert kept == [True]
 
 
+def test_more_training_rows_are_more_parts_not_larger_ones(spark, small_dir, monkeypatch):
+    payments = spark.read.parquet(f"{small_dir}/payments.parquet")
+    parts = []
+    monkeypatch.setattr(Pipeline, "fit", lambda _, rows: parts.append(rows.rdd.getNumPartitions()))
+    monkeypatch.setattr(classifier, "ROWS_IN_PART", 100)
+    train_fraud_model(payments)
+    assert parts[0] >= payments.count() / 100 > 8
+
+
 def test_release_needs_three_files(spark, small_dir, work_dir):
     payments = spark.read.parquet(f"{small_dir}/payments.parquet").where("source_file < '2021-04-30.txt'")
     for rows in (payments, payments.limit(0)):
