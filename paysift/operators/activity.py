@@ -48,7 +48,9 @@ def _fraud_count(alias: str):
 
 def file_summary(cleaned: DataFrame) -> DataFrame:
     """Per batch file: rows, distinct ids, customers and terminals, time span, fraud and amounts."""
-    return cleaned.groupBy(SOURCE_FILE).agg(
+    # Several distinct counts hold each row four times, so they start from parts of bounded size.
+    rows = cleaned.select(SOURCE_FILE, TX_ID, CUSTOMER_ID, TERMINAL_ID, TX_DATETIME, TX_IS_FRAUD, TX_AMOUNT)
+    return rows.hint("rebalance").groupBy(SOURCE_FILE).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.countDistinct(TX_ID).cast("bigint").alias("distinct_tx_ids"),
         F.countDistinct(CUSTOMER_ID).cast("bigint").alias("distinct_customers"),

@@ -82,3 +82,9 @@ def test_report_matches_sql(spark, sf_dir, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), sql, odd_dir, digits=7)
+
+
+def test_file_summary_counts_over_parts_of_bounded_size(spark, small_dir):
+    """Rows are dealt out anew before each is held once for every distinct count."""
+    plan = catalog.file_summary(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS" in plan[plan.index("Expand") :]
